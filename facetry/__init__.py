@@ -9,6 +9,14 @@ Every operator takes and returns lazy DataFrames; nothing is collected unless a
 caller asks for it.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions shipped to Python workers (Arrow batch operators) are pickled by
+# value, so workers need not have this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 from facetry.functions.spec import FacetSpecError, parse_spec, spec_condition
 from facetry.operators.filters import facet_filter, result_repartition
 

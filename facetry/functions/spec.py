@@ -389,3 +389,79 @@ def spec_condition(spec: Any, schema: T.StructType, time_zone: str = "UTC") -> C
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
+
+
+# ---------------------------------------------------------------- compiled form
+
+_EPOCH = dt.datetime(1970, 1, 1)
+_EPOCH_DAY = dt.date(1970, 1, 1)
+
+
+def _micros(value: dt.datetime) -> int:
+    delta = value - _EPOCH
+    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def compile_predicates(preds: list[Predicate], schema: T.StructType) -> list[dict]:
+    """Predicates as plain JSON-ready dicts over *encoded* columns.
+
+    Encoding (see ``encoded_column``): numbers as doubles, timestamps as UTC
+    epoch microseconds, dates as epoch days, binary as lower-case hex, strings
+    and booleans as themselves. Each dict is ``{"c": column, "lo": .., "hi":
+    ..}`` for an inclusive range or ``{"c": column, "in": [...], "null":
+    bool}`` for a value list. A range that can match nothing has lo > hi.
+    """
+    out = []
+    for p in preds:
+        dtype = schema[p.column].dataType
+        if p.form == "values":
+            vals = []
+            for v in p.values:
+                if v is None:
+                    continue
+                if p.family == "numeric":
+                    v = exact_numeric_value(dtype, v)
+                    if v is None:
+                        continue
+                    v = float(v)
+                elif p.family == "timestamp":
+                    v = _micros(v)
+                elif p.family == "date":
+                    v = (v - _EPOCH_DAY).days
+                elif p.family == "binary":
+                    v = v.hex()
+                vals.append(v)
+            out.append({"c": p.column, "in": vals, "null": any(v is None for v in p.values)})
+            continue
+        lo, hi = p.values
+        if p.family == "numeric":
+            b = numeric_bounds(dtype, lo, hi)
+            out.append({"c": p.column, "lo": 1.0, "hi": 0.0} if b is None else {"c": p.column, "lo": float(b[0]), "hi": float(b[1])})
+        elif p.family == "date":
+            dlo = lo.date() if isinstance(lo, dt.datetime) else lo
+            dhi = hi.date() if isinstance(hi, dt.datetime) else hi
+            if isinstance(lo, dt.datetime) and lo.time() != dt.time(0):
+                dlo = dlo + dt.timedelta(days=1)
+            out.append({"c": p.column, "lo": (dlo - _EPOCH_DAY).days, "hi": (dhi - _EPOCH_DAY).days})
+        elif p.form == "days":
+            start = dt.datetime(lo.year, lo.month, lo.day)
+            end = dt.datetime(hi.year, hi.month, hi.day) + dt.timedelta(days=1)
+            out.append({"c": p.column, "lo": _micros(start), "hi": _micros(end) - 1})
+        else:
+            out.append({"c": p.column, "lo": _micros(lo), "hi": _micros(hi)})
+    return out
+
+
+def encoded_column(name: str, dtype: T.DataType) -> Column:
+    """A column in the encoding ``compile_predicates`` compares against."""
+    col = F.col(_quoted(name))
+    family = family_of(dtype)
+    if family == "numeric":
+        return col.cast("double").alias(name)
+    if family == "timestamp":
+        return F.unix_micros(col.cast("timestamp") if isinstance(dtype, T.TimestampNTZType) else col).alias(name)
+    if family == "date":
+        return F.unix_date(col).alias(name)
+    if family == "binary":
+        return F.lower(F.hex(col)).alias(name)
+    return col.alias(name)

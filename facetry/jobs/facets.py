@@ -177,3 +177,19 @@ def filtered_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 catalog rows by event and version time."""
     return ops.table_preview(_quakes(spark, tables_dir), ["event_id", "updated"], 20)
+
+
+def facet_request_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stored filter request can run against the earthquake catalog."""
+    from facetry.operators.requests import validate_requests
+
+    quakes = _quakes(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "facet_requests")
+    return validate_requests(requests, DATASET, quakes.schema).select("request_id", "valid")
+
+
+def facet_request_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many catalog rows each valid stored filter request selects."""
+    from facetry.operators.requests import answer_requests
+
+    return answer_requests(_quakes(spark, tables_dir), read_table(spark, tables_dir, "facet_requests"), DATASET)
