@@ -1,0 +1,22 @@
+"""Spreading work over the cluster when the input arrives in too few splits.
+
+A Parquet row group or a compressed file cannot be split, so a small table
+can reach Spark as one partition and keep one core busy with work that is
+heavy per row (regular-expression parsing, tokenising). ``spread``
+round-robins such an input over the session's parallelism. Inputs that
+already have that many splits -- every large table -- are left alone, so at
+scale this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetry.functions.text import code_points, tokens
+from facetry.operators.partitioning import spread
 
 
 def _c(name: str) -> Column:
@@ -24,7 +25,7 @@ def _c(name: str) -> Column:
 def tokenize(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns, position (0-based
     among the line's tokens) and word."""
-    return df.select(
+    return spread(df).select(
         *[_c(k) for k in keep],
         F.posexplode(tokens(_c(text_col))).alias("position", "word"),
     )
@@ -33,7 +34,7 @@ def tokenize(df: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFram
 def word_count(df: DataFrame, text_col: str) -> DataFrame:
     """Occurrences of each distinct word: (word, n)."""
     return (
-        df.select(F.explode(tokens(_c(text_col))).alias("word"))
+        spread(df).select(F.explode(tokens(_c(text_col))).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -42,7 +43,7 @@ def word_count(df: DataFrame, text_col: str) -> DataFrame:
 def word_count_by_source(df: DataFrame, text_col: str, source_col: str) -> DataFrame:
     """Occurrences of each word within each source: (source, word, n)."""
     return (
-        df.select(_c(source_col).alias(source_col), F.explode(tokens(_c(text_col))).alias("word"))
+        spread(df).select(_c(source_col).alias(source_col), F.explode(tokens(_c(text_col))).alias("word"))
         .groupBy(source_col, "word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -63,7 +64,7 @@ def explode_chars(words: DataFrame, word_col: str = "word") -> DataFrame:
 
 def distinct_words(df: DataFrame, text_col: str) -> DataFrame:
     """The distinct tokens of a corpus: (word)."""
-    return df.select(F.explode(tokens(_c(text_col))).alias("word")).distinct()
+    return spread(df).select(F.explode(tokens(_c(text_col))).alias("word")).distinct()
 
 
 def char_count_of_words(words: DataFrame, word_col: str = "word") -> DataFrame:

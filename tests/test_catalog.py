@@ -85,7 +85,7 @@ def test_resume_after_every_step(spark, batch):
     while not batch.run(max_steps=1):
         batch = IngestBatch(spark, batch.catalog, batch.requests, batch.lines, batch.work)
         steps += 1
-    assert steps == 6  # seven steps: the plan, then three per created dataset
+    assert steps == 4  # five steps: the plan, one table per dataset, the columns, the registry
     summary = {r.dataset: tuple(r)[1:] for r in batch.created_summary().collect()}
     assert summary == {"quakes": ("/f/q.csv", 2, 4, 4, 1), "station_x": ("/f/s.csv", 1, 2, 2, 1)}
 
