@@ -17,7 +17,7 @@ def approx_facet_cardinality_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Estimated distinct values of every non-array column of the earthquake catalog."""
     df = read_table(spark, tables_dir, "quake_events")
     cols = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
-    return ops.approx_cardinality(df, cols, rsd=0.01)
+    return ops.approx_cardinality(df, cols)
 
 
 def approx_range_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate facet statistics with stated error bounds.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``).
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
   each answer is a value present in the column.
 * Frequent items use Misra-Gries summaries: each partition keeps at most
@@ -19,32 +19,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from facetry.operators.partitioning import spread
+
 
 def _c(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_cardinality(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
     """(column_name, distinct_estimate) for each column, in one scan.
 
-    ``rsd`` is the relative standard deviation of each estimate. Each value
-    is reduced to a 64-bit hash (null stays null) and tagged with its column,
-    so one HyperLogLog++ sketch per column is kept in a grouped aggregate
-    instead of one very wide aggregation buffer for all columns.
+    Each value is reduced to a 64-bit hash (null stays null), so only fixed
+    width rows move if the input has to be spread over the cores, and each
+    hash is tagged with its column; one HyperLogLog sketch per column is kept
+    in a grouped aggregate. ``lg_config_k = 14`` gives a relative standard error of about
+    0.8%, so an estimate within 5% of the truth is a six-sigma event. Sketch
+    buffers are opaque binaries, so the aggregate stays small however many
+    columns are profiled.
     """
+    hashed = spread(
+        df.select(
+            *[
+                F.when(_c(c).isNull(), F.lit(None)).otherwise(F.xxhash64(_c(c))).alias(f"h{i}")
+                for i, c in enumerate(columns)
+            ]
+        )
+    )
     pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.when(_c(c).isNull(), F.lit(None)).otherwise(F.xxhash64(_c(c))).alias("h"),
-            )
-            for c in columns
-        ]
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"h{i}").alias("h")) for i, c in enumerate(columns)]
     )
     return (
-        df.select(F.inline(pairs))
+        hashed.select(F.inline(pairs))
         .groupBy("column_name")
-        .agg(F.approx_count_distinct("h", rsd).cast("double").alias("distinct_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_config_k)).cast("double").alias("distinct_estimate"))
     )
 
 
