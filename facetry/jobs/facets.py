@@ -193,3 +193,25 @@ def facet_request_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from facetry.operators.requests import answer_requests
 
     return answer_requests(_quakes(spark, tables_dir), read_table(spark, tables_dir, "facet_requests"), DATASET)
+
+
+def _bounds_all_columns_sql() -> str:
+    from facetry.jobs.catalog import QUAKE_COLUMNS
+
+    parts = []
+    for name, _dtype, family in QUAKE_COLUMNS:
+        if family not in ("numeric", "timestamp", "date"):
+            continue
+        num = (f"CAST(min({name}) AS DOUBLE)", f"CAST(max({name}) AS DOUBLE)") if family == "numeric" else ("NULL", "NULL")
+        ts = (f"min({name})", f"max({name})") if family == "timestamp" else ("NULL", "NULL")
+        day = (f"min({name})", f"max({name})") if family == "date" else ("NULL", "NULL")
+        parts.append(
+            f"SELECT '{name}' AS column_name, '{family}' AS family, "
+            f"CAST({num[0]} AS DOUBLE) AS min_num, CAST({num[1]} AS DOUBLE) AS max_num, "
+            f"CAST({ts[0]} AS TIMESTAMPTZ) AS min_ts, CAST({ts[1]} AS TIMESTAMPTZ) AS max_ts, "
+            f"CAST({day[0]} AS DATE) AS min_date, CAST({day[1]} AS DATE) AS max_date FROM quake_events"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+FACET_BOUNDS_ALL_COLUMNS_SQL = _bounds_all_columns_sql()

@@ -28,6 +28,11 @@ CASES = [
     (text.word_count_by_source_job, text.WORD_COUNT_BY_SOURCE_SQL),
     (text.explode_chars_job, text.EXPLODE_CHARS_SQL),
     (text.char_count_job, text.CHAR_COUNT_SQL),
+    (facets.facet_bounds_all_columns_job, facets.FACET_BOUNDS_ALL_COLUMNS_SQL),
+    (catalog.schema_describe_job, catalog.SCHEMA_DESCRIBE_SQL),
+    (catalog.schema_table_save_job, catalog.SCHEMA_TABLE_SAVE_SQL),
+    (catalog.column_classify_job, catalog.COLUMN_CLASSIFY_SQL),
+    (catalog.facet_columns_job, catalog.FACET_COLUMNS_SQL),
     (catalog.dataset_register_job, catalog.DATASET_REGISTER_SQL),
     (catalog.dataset_list_job, catalog.DATASET_LIST_SQL),
     (catalog.table_save_job, catalog.TABLE_SAVE_SQL),
