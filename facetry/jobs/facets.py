@@ -215,3 +215,26 @@ def _bounds_all_columns_sql() -> str:
 
 
 FACET_BOUNDS_ALL_COLUMNS_SQL = _bounds_all_columns_sql()
+
+
+CURRENT_EVENTS_SQL = """
+SELECT * FROM quake_events
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated DESC) = 1
+"""
+
+
+def current_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current catalog: each event's latest version, copies collapsed, so
+    facet counts can count events rather than delivered versions."""
+    from facetry.operators.keyed import latest_row_per_key
+
+    return latest_row_per_key(_quakes(spark, tables_dir), "event_id", "updated")
+
+
+def facet_request_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many valid stored requests filter on each column, by predicate form."""
+    from facetry.operators.requests import request_column_usage, validate_requests
+
+    quakes = _quakes(spark, tables_dir)
+    requests = read_table(spark, tables_dir, "facet_requests")
+    return request_column_usage(validate_requests(requests, DATASET, quakes.schema))

@@ -22,6 +22,7 @@ CASES = [
     (facets.facet_drilldown_counts_job, facets.FACET_DRILLDOWN_COUNTS_SQL),
     (facets.filtered_bounds_job, facets.FILTERED_BOUNDS_SQL),
     (facets.table_preview_job, facets.TABLE_PREVIEW_SQL),
+    (facets.current_events_job, facets.CURRENT_EVENTS_SQL),
     (text.tokenize_job, text.TOKENIZE_SQL),
     (text.word_count_job, text.WORD_COUNT_SQL),
     (text.frequent_words_job, text.FREQUENT_WORDS_SQL),
