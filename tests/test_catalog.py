@@ -136,3 +136,28 @@ def test_plan_requests_needs_no_catalog(spark):
     lines = spark.createDataFrame(LINES, "file_name string, line_no int, line string")
     statuses = {r.request_id: r.status for r in plan_requests(requests, lines, ["station_x"]).collect()}
     assert statuses[6] == "exists" and statuses[1] == "created"
+
+
+def test_catalog_create_is_idempotent(spark):
+    location = new_run_dir(spark, "test_catalog_init")
+    first = Catalog.create(spark, "init_data_t", "init_meta_t", location)
+    Catalog.create(spark, "init_data_t", "init_meta_t", location)
+    names = sorted(t.name for t in spark.catalog.listTables(first.meta_db))
+    assert names == ["column_info", "database_info"]
+
+
+def test_ingest_file_from_storage(spark):
+    import os
+    import tempfile
+
+    from facetry.plans.ingest import ingest_file
+
+    folder = tempfile.mkdtemp(prefix="run-ingest-file-", dir="/tmp")
+    with open(os.path.join(folder, "quakes.csv"), "w", newline="") as fh:
+        fh.write("﻿id;mag;when\r\nq1;1.5;2017-05-01 00:00:00\r\n\r\nq2;n/a;2017-05-02 00:00:00\r\n")
+    cat = Catalog.fresh(spark, "test_ingest_file")
+    report = ingest_file(spark, cat, "file://" + folder, "Quakes", ";", user_id=3).collect()
+    assert [(r.dataset, r.status, r.n_rows, r.n_columns) for r in report] == [("quakes", "created", 2, 3)]
+    rows = sorted((r.id, r.mag) for r in cat.scan("quakes").collect())
+    assert rows == [("q1", "1.5"), ("q2", "n/a")]  # "n/a" keeps the column a string
+    assert [r.user_id for r in cat.registry().collect()] == [3]
