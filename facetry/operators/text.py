@@ -2,9 +2,8 @@
 
 Tokens come from one regular expression evaluated in the JVM and are counted
 with two-phase aggregates, so a word used on every line is combined map-side
-before any shuffle. Character counts follow the corpus job this library
-mirrors: characters of the distinct frequent words, each word counted once,
-not weighted by how often it occurs.
+before any shuffle. Character counts are taken over the distinct frequent
+words, each word counted once, not weighted by how often it occurs.
 """
 
 from __future__ import annotations
