@@ -161,3 +161,20 @@ def test_ingest_file_from_storage(spark):
     rows = sorted((r.id, r.mag) for r in cat.scan("quakes").collect())
     assert rows == [("q1", "1.5"), ("q2", "n/a")]  # "n/a" keeps the column a string
     assert [r.user_id for r in cat.registry().collect()] == [3]
+
+
+def test_ingest_file_with_given_columns(spark):
+    import os
+    import tempfile
+
+    from facetry.plans.ingest import ingest_file
+
+    folder = tempfile.mkdtemp(prefix="run-ingest-known-", dir="/tmp")
+    with open(os.path.join(folder, "s.csv"), "w") as fh:
+        fh.write("code,big,day\nS1,5000000000,2017-05-01\nS2,x,2017-05-02\n")
+    cat = Catalog.fresh(spark, "test_ingest_known")
+    cols = [("code", "STRING"), ("big", "BIGINT"), ("day", "DATE")]
+    report = ingest_file(spark, cat, "file://" + folder, "stations", ",", columns=cols).collect()
+    assert [(r.status, r.n_rows, r.n_columns) for r in report] == [("created", 2, 3)]
+    rows = sorted((r.code, r.big, r.day.isoformat()) for r in cat.scan("stations").collect())
+    assert rows == [("S1", 5000000000, "2017-05-01"), ("S2", None, "2017-05-02")]
