@@ -18,12 +18,45 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from facetry.functions.spec import FacetSpecError, parse_spec, spec_condition
+from facetry.operators.facets import (
+    facet_bounds,
+    facet_bounds_all_columns,
+    facet_drilldown_counts,
+    facet_profile,
+    facet_value_counts,
+    facet_values,
+    filtered_bounds,
+    table_preview,
+)
 from facetry.operators.filters import facet_filter, result_repartition
+from facetry.operators.keyed import duplicate_keys, key_exists
+from facetry.operators.text import char_count, frequent_words, tokenize, word_count
+from facetry.plans.catalog import Catalog
+from facetry.plans.ingest import IngestBatch, ingest_file
+from facetry.plans.keyed_load import insert_if_absent
 
 __all__ = [
+    "Catalog",
     "FacetSpecError",
+    "IngestBatch",
+    "char_count",
+    "duplicate_keys",
+    "facet_bounds",
+    "facet_bounds_all_columns",
+    "facet_drilldown_counts",
     "facet_filter",
+    "facet_profile",
+    "facet_value_counts",
+    "facet_values",
+    "filtered_bounds",
+    "frequent_words",
+    "ingest_file",
+    "insert_if_absent",
+    "key_exists",
     "parse_spec",
     "result_repartition",
     "spec_condition",
+    "table_preview",
+    "tokenize",
+    "word_count",
 ]
