@@ -33,3 +33,24 @@ def test_profile_groups_once(spark, sf001):
     text = plan_text(facets.facet_profile_job(spark, sf001))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+
+
+def test_key_lookup_shuffles_each_side_once(spark, sf001):
+    from facetry.jobs import keyed
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(keyed.key_exists_job(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 2
+
+
+def test_word_count_combines_before_the_shuffle(spark, sf001):
+    from facetry.jobs import text as text_jobs
+
+    text = plan_text(text_jobs.word_count_job(spark, sf001))
+    assert "partial_count" in text
