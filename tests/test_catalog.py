@@ -178,3 +178,16 @@ def test_ingest_file_with_given_columns(spark):
     assert [(r.status, r.n_rows, r.n_columns) for r in report] == [("created", 2, 3)]
     rows = sorted((r.code, r.big, r.day.isoformat()) for r in cat.scan("stations").collect())
     assert rows == [("S1", 5000000000, "2017-05-01"), ("S2", None, "2017-05-02")]
+
+
+def test_resume_after_crashes_inside_writes(spark, batch):
+    assert not batch.run(max_steps=2)  # the plan and the first dataset table
+    # A crashed run left a half-written table for the next dataset and had
+    # already registered one dataset before it died.
+    pending = [r for r in batch._created() if not batch.catalog.dataset_exists(r.dataset)]
+    spark.range(1).write.saveAsTable(batch.catalog.data_table(pending[0].dataset))
+    batch.catalog.register_one(batch._created()[0].dataset, None, 7)
+    resumed = IngestBatch(spark, batch.catalog, batch.requests, batch.lines, batch.work)
+    assert resumed.run()
+    summary = {r.dataset: tuple(r)[1:] for r in resumed.created_summary().collect()}
+    assert summary == {"quakes": ("/f/q.csv", 2, 4, 4, 1), "station_x": ("/f/s.csv", 1, 2, 2, 1)}
