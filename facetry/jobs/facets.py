@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from facetry.jobs.common import read_table
+from facetry.jobs.catalog import QUAKE_COLUMNS
 from facetry.operators import facets as ops
 from facetry.operators.filters import facet_filter, result_repartition
+from facetry.operators.keyed import latest_row_per_key
+from facetry.operators.requests import answer_requests, request_column_usage, validate_requests
 
 DATASET = "quake_events"
 
@@ -181,8 +184,6 @@ def table_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def facet_request_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each stored filter request can run against the earthquake catalog."""
-    from facetry.operators.requests import validate_requests
-
     quakes = _quakes(spark, tables_dir)
     requests = read_table(spark, tables_dir, "facet_requests")
     return validate_requests(requests, DATASET, quakes.schema).select("request_id", "valid")
@@ -190,14 +191,10 @@ def facet_request_validation_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def facet_request_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many catalog rows each valid stored filter request selects."""
-    from facetry.operators.requests import answer_requests
-
     return answer_requests(_quakes(spark, tables_dir), read_table(spark, tables_dir, "facet_requests"), DATASET)
 
 
 def _bounds_all_columns_sql() -> str:
-    from facetry.jobs.catalog import QUAKE_COLUMNS
-
     parts = []
     for name, _dtype, family in QUAKE_COLUMNS:
         if family not in ("numeric", "timestamp", "date"):
@@ -226,15 +223,11 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated DESC) = 1
 def current_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current catalog: each event's latest version, copies collapsed, so
     facet counts can count events rather than delivered versions."""
-    from facetry.operators.keyed import latest_row_per_key
-
     return latest_row_per_key(_quakes(spark, tables_dir), "event_id", "updated")
 
 
 def facet_request_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many valid stored requests filter on each column, by predicate form."""
-    from facetry.operators.requests import request_column_usage, validate_requests
-
     quakes = _quakes(spark, tables_dir)
     requests = read_table(spark, tables_dir, "facet_requests")
     return request_column_usage(validate_requests(requests, DATASET, quakes.schema))
