@@ -64,7 +64,7 @@ def test_infer_types(spark):
 
 
 def test_split_matches_python_csv(spark):
-    samples = ['a,"b,c",d', '"x""y",,z', ' p , q ', '"",1']
+    samples = ['a,"b,c",d', '"x""y",,z', ' p , q ', '"",1', ',lead', 'trail,', ',,']
     df = spark.createDataFrame([("f", 2, s) for s in samples], "file_name string, line_no int, line string")
     from facetry.functions.delimited import split_fields
     from pyspark.sql import functions as F
@@ -102,3 +102,25 @@ def test_text_lines_keep_inner_carriage_returns(spark):
     with open(os.path.join(folder, "t.txt"), "w", newline="") as fh:
         fh.write("a\r\n\nb\rc\n  tab\there \n")
     assert [r.value for r in read_text_lines(spark, "file://" + folder).collect()] == ["a", "", "b\rc", "  tab\there "]
+
+
+def test_unusual_delimiters_split_on_the_whole_text(spark):
+    from pyspark.sql import functions as F
+
+    from facetry.functions.delimited import split_fields_by
+
+    rows = [("a::b:c::", "::"), ('x"y"x', "x"), ("p|q,r", "|"), ("a.b", "."), ("s t", "")]
+    df = spark.createDataFrame(rows, "line string, d string")
+    got = [r.f for r in df.select(split_fields_by(F.col("line"), F.col("d")).alias("f")).collect()]
+    assert got == [["a", "b:c", ""], ["", "y", ""], ["p", "q,r"], ["a", "b"], ["s t"]]
+
+
+def test_empty_leading_and_trailing_fields(spark):
+    from pyspark.sql import functions as F
+
+    from facetry.functions.delimited import split_fields
+
+    samples = [",a,b", ",,", "a,,b", "a,b,", '"",x', ' , "q" ,']
+    df = spark.createDataFrame([(s,) for s in samples], "line string")
+    got = [r.f for r in df.select(split_fields(F.col("line"), ",").alias("f")).collect()]
+    assert got == [["", "a", "b"], ["", "", ""], ["a", "", "b"], ["a", "b", ""], ["", "x"], ["", "q", ""]]
