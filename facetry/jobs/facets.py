@@ -231,3 +231,18 @@ def facet_request_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame
     quakes = _quakes(spark, tables_dir)
     requests = read_table(spark, tables_dir, "facet_requests")
     return request_column_usage(validate_requests(requests, DATASET, quakes.schema))
+
+
+FACET_TOP_VALUES_SQL = f"""
+WITH p AS ({FACET_PROFILE_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC NULLS FIRST) AS rk FROM p)
+SELECT column_name, CAST(rk AS INTEGER) AS rank, value, n FROM r WHERE rk <= 10
+UNION ALL
+SELECT column_name, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), sum(n) FROM r WHERE rk > 10 GROUP BY column_name
+"""
+
+
+def facet_top_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent values of every value-list column, plus one row
+    per column summing all other values, for menus on key-like columns."""
+    return ops.facet_top_values(_quakes(spark, tables_dir), 10)

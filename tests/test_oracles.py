@@ -23,6 +23,7 @@ CASES = [
     (facets.filtered_bounds_job, facets.FILTERED_BOUNDS_SQL),
     (facets.table_preview_job, facets.TABLE_PREVIEW_SQL),
     (facets.current_events_job, facets.CURRENT_EVENTS_SQL),
+    (facets.facet_top_values_job, facets.FACET_TOP_VALUES_SQL),
     (text.tokenize_job, text.TOKENIZE_SQL),
     (text.word_count_job, text.WORD_COUNT_SQL),
     (text.frequent_words_job, text.FREQUENT_WORDS_SQL),
