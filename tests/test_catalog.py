@@ -31,6 +31,7 @@ def test_describe_names():
     assert describe_rows(schema) == [("d", 1, "DECIMAL(7,3)", "numeric"), ("t", 2, "ARRAY<STRING>", "string")]
 
 
+# Ingest requests and file lines made up for the test.
 REQUESTS = [
     (1, "/f/q.csv", "Quakes", ",", 7, dt.datetime(2017, 1, 1)),
     (2, "/f/q.csv", "quakes", ",", 8, dt.datetime(2017, 1, 2)),

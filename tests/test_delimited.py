@@ -10,6 +10,7 @@ from facetry.sources.text import read_text_lines
 
 EXPORT_HEADER = "id,time,mag,magType,rms,place,depth,net,updated,status,reviewed,felt,event_date"
 
+# Delivered files made up for the test, with deliberately broken lines.
 FILES = {
     "/land/a.csv": [
         "﻿" + EXPORT_HEADER,

@@ -20,6 +20,7 @@ SCHEMA = T.StructType(
 )
 
 UTC = dt.timezone.utc
+# Earthquake rows made up for the test.
 ROWS = [
     (1, dt.datetime(2017, 5, 1, 0, 0, 0, tzinfo=UTC), 1.2, "Md", 2.0, "North Ridge, A"),
     (2, dt.datetime(2017, 5, 1, 12, 30, 0, 250000, tzinfo=UTC), 2.5, "mb_lg", 2.33, "O'Hara Bay"),
