@@ -12,6 +12,7 @@ class TableExistsError(RuntimeError):
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """True when the catalog knows ``table``."""
     return spark.catalog.tableExists(table)
 
 

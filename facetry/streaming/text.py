@@ -56,6 +56,7 @@ class FrequentCharCounts:
 def stream_char_count(
     spark: SparkSession, lines: DataFrame, text_col: str, threshold: int, out: str, checkpoint: str
 ) -> FrequentCharCounts:
+    """Keep frequent-word character counts up to date over a stream of lines."""
     sink = FrequentCharCounts(spark, threshold, out)
     run_available(word_count(lines, text_col), checkpoint, sink, "update")
     return sink
