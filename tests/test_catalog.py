@@ -192,3 +192,18 @@ def test_resume_after_crashes_inside_writes(spark, batch):
     assert resumed.run()
     summary = {r.dataset: tuple(r)[1:] for r in resumed.created_summary().collect()}
     assert summary == {"quakes": ("/f/q.csv", 2, 4, 4, 1), "station_x": ("/f/s.csv", 1, 2, 2, 1)}
+
+
+def test_partitioned_dataset_prunes_folders(spark):
+    import contextlib
+    import io
+
+    cat = Catalog.fresh(spark, "test_partitioned")
+    df = spark.createDataFrame([(i, f"n{i % 3}") for i in range(30)], "k int, net string")
+    cat.save_dataset("parts", df, partition_by=("net",))
+    out = facet_filter(cat.scan("parts"), {"string": [{"net": ["n1"]}]})
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        out.explain()
+    assert "PartitionFilters: [isnotnull(net" in buffer.getvalue()
+    assert sorted(r.k for r in out.collect()) == list(range(1, 30, 3))
