@@ -49,3 +49,11 @@ def test_quantiles_rank_error(spark):
         lo, hi = bisect.bisect_left(s, r.mag_q), bisect.bisect_right(s, r.mag_q)
         assert r.mag_q in set(values)
         assert lo - 0.001 * n <= r.p * n <= hi + 0.001 * n
+
+
+def test_frequent_items_rejects_error_not_below_support(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a",)], "item string")
+    with pytest.raises(ValueError):
+        ops.frequent_items(df, "item", support=0.01, error=0.01)
