@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetry.llm.seen_filter import SLOTS, mark_repeated, repeated_slots
-
-# A group's rows are spread over this many join keys, so that a text held by a
-# third of all rows does not meet in one task.
-_SPREAD = 32
+from facetry.llm.skew import join_spread
 
 
 def exact_duplicates(df: DataFrame, id_col: str, text_col: str, slots: int = SLOTS) -> DataFrame:
@@ -37,10 +34,8 @@ def exact_duplicates(df: DataFrame, id_col: str, text_col: str, slots: int = SLO
 
     copies = marked.filter("maybe").groupBy("sha", "id").agg(F.count(F.lit(1)).alias("copies"))
     groups = copies.groupBy("sha").agg(F.max("id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
     grouped = (
-        copies.withColumn("part", F.pmod(F.hash("id"), F.lit(_SPREAD)))
-        .join(groups, ["sha", "part"])
+        join_spread(copies, groups, ["sha"], "id")
         .select("*", F.explode(F.expr("sequence(1L, copies)")).alias("copy"))
         .select("id", "keep_id", "group_size", (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "sha")
     )

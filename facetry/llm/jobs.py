@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetry.jobs.common import read_table
+from facetry.llm.decontaminate import benchmark_passages
 from facetry.llm.exact_dedup import exact_duplicates
+from facetry.llm.language_id import held_out, predict, train
 from facetry.llm.mixing import mix_plan
+from facetry.llm.ngram_join import similar_documents
 from facetry.llm.token_files import read_token_files, write_token_files
 from facetry.llm.url_rules import judge_urls
 from facetry.llm.warc import read_archive, write_archive
@@ -85,3 +88,24 @@ def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of identical texts."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark passages that documents hold."""
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return benchmark_passages(read_table(spark, tables_dir, "documents"), "doc_id", "text", benchmark, "item_id", "text")
+
+
+def language_id_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents")
+    testing = held_out(F.col("doc_id"), 4, 2)
+    model = train(docs.filter(~testing), "doc_id", "text", "lang", vocabulary)
+    found = predict(docs.select("doc_id", "text"), "text", model)
+    return found.select("row.doc_id", "lang_pred", "score").select("doc_id", testing.alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), "doc_id", "text")

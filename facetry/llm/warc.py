@@ -23,13 +23,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetry.llm.skew import join_spread
 from facetry.llm.storage import attempt_name, locate
 
 FRAME_BYTES = 1 << 20
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "record_id string, bundle string, frame int, place long, length long"
-_SPREAD = 32
 
 
 def _urn(record_id: str) -> str:
@@ -139,9 +139,8 @@ def write_archive(df: DataFrame, id_col: str, url_col: str, html_col: str, folde
     # Only digests and ids move to find the copies; each group's rows are spread.
     digests = pages.select("id", F.sha1("payload").alias("sha1"))
     groups = digests.groupBy("sha1").agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    groups = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPREAD - 1))))
     revisits = (
-        digests.withColumn("part", F.pmod(F.hash("id"), F.lit(_SPREAD))).join(groups, ["sha1", "part"])
+        join_spread(digests, groups, ["sha1"], "id")
         .filter(~F.col("id").eqNullSafe(F.col("first")))
         .select(F.col("id").alias("copy_id"), F.col("sha1").alias("copy_sha1"), F.col("first").cast("string").alias("refers_to"))
         .distinct()
