@@ -11,6 +11,7 @@ from facetry.jobs.common import read_table
 from facetry.llm.decontaminate import benchmark_passages
 from facetry.llm.exact_dedup import exact_duplicates
 from facetry.llm.language_id import held_out, predict, train
+from facetry.llm.lm_score import score_texts
 from facetry.llm.mixing import mix_plan
 from facetry.llm.ngram_join import similar_documents
 from facetry.llm.token_files import read_token_files, write_token_files
@@ -109,3 +110,9 @@ def language_id_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other."""
     return similar_documents(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def language_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to a model learned from nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_texts(docs, "doc_id", "text", held_out(F.col("doc_id"), 10, 0))

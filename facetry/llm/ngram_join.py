@@ -28,6 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from facetry.llm.components import components
 from facetry.llm.skew import join_spread
+from facetry.llm.word_hashes import hash_words
 from facetry.operators.joins import join_lookup
 from facetry.session import new_run_dir
 
@@ -42,21 +43,6 @@ _RUN = 1 << 21
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
 
 
-class _WordHashes(dict):
-    """Hashes of words, remembered for the frequent ones."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxh3_64_intdigest(word)
-        if len(self) > 1_000_000:
-            self.clear()
-        if len(word) <= 40:
-            self[word] = value
-        return value
-
-
-_HASHES = _WordHashes()
-
-
 def shingles(text: str | None) -> np.ndarray:
     """The sorted hashes of a text's distinct 5-word shingles, without case of A-Z.
 
@@ -65,7 +51,7 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.zeros(0, np.int64)
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashes = hash_words(words)
     size = min(WORDS, len(words))
     count = len(words) - size + 1
     mixed = np.full(count, size, np.uint64)
