@@ -11,6 +11,7 @@ from facetry.jobs.common import read_table
 from facetry.llm.decontaminate import benchmark_passages
 from facetry.llm.exact_dedup import exact_duplicates
 from facetry.llm.language_id import held_out, predict, train
+from facetry.llm.line_dedup import dedup_lines
 from facetry.llm.lm_score import score_texts
 from facetry.llm.mixing import mix_plan
 from facetry.llm.ngram_join import similar_documents
@@ -116,3 +117,8 @@ def language_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """How likely each document is to a model learned from nine tenths of them."""
     docs = read_table(spark, tables_dir, "documents")
     return score_texts(docs, "doc_id", "text", held_out(F.col("doc_id"), 10, 0))
+
+
+def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without lines that occur, alike, earlier in the corpus."""
+    return dedup_lines(read_table(spark, tables_dir, "documents"), "doc_id", "text")
