@@ -117,6 +117,10 @@ def align(pattern: np.ndarray, data: np.ndarray, diagonal: int, width: int, budg
     ``diagonal`` on are tried. Returns start, stop and edits of the best one.
     """
     low, columns = diagonal - budget, np.arange(width + 2 * budget)
+    first = max(0, low)
+    exact = data[first : max(0, low + len(columns) + len(pattern))].tobytes().find(pattern.tobytes())
+    if exact >= 0:
+        return first + exact, first + exact + len(pattern), 0
     cost, origin = np.zeros(len(columns), np.int64), low + columns
     far = np.int64(1 << 20)
     for row, letter in enumerate(pattern):

@@ -137,6 +137,11 @@ class LanguageModel:
         return np.bincount(word, np.log10(np.where(value, chance, 1 - chance)), len(words))
 
 
+def _with_end(text: str | None) -> np.ndarray:
+    """The hashes of a text's words and of its end."""
+    return np.append(hash_words(text), np.uint64(1))
+
+
 def _before(hashes: np.ndarray) -> np.ndarray:
     """For each word a hash of the two words before it."""
     padded = np.concatenate([np.zeros(2, np.uint64), hashes])
@@ -153,12 +158,12 @@ class Successors:
         self.known = np.zeros(1 << 22, bool)
         self.known[pairs & (1 << 22) - 1] = True
 
-    def predict(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Per word: whether it was foreseen, and the log10 probability of being so or not."""
-        hashes = hash_words(words)
+    def predict(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Per word and the end: whether it was foreseen, and the log10 probability of being so or not."""
+        hashes = _with_end(text)
         before = _before(hashes)
         own = hashes.view(np.int64)
-        guess, chance = np.zeros(len(words), np.int64), np.zeros(len(words))
+        guess, chance = np.zeros(len(own), np.int64), np.zeros(len(own))
         at = np.flatnonzero(self.known[before & (1 << 22) - 1])
         if len(self.pairs) and len(at):
             place = np.minimum(np.searchsorted(self.pairs, before[at]), len(self.pairs) - 1)
@@ -168,7 +173,7 @@ class Successors:
         again = np.flatnonzero(before[order[1:]] == before[order[:-1]])
         if len(again):
             here = np.sort(order[again + 1])
-            last = np.zeros(len(words), np.int64)
+            last = np.zeros(len(own), np.int64)
             last[order[again + 1]] = order[again]
             right = own[last[here]] == own[here]
             trust = (2 + np.cumsum(right) - right) / (3 + np.arange(len(here)))
@@ -196,7 +201,7 @@ def _find_successors(docs: DataFrame, total: int) -> Successors:
 
         for batch in batches:
             for text in batch.column(0):
-                hashes = hash_words(split_words(text.as_py()))
+                hashes = _with_end(text.as_py())
                 run.append((_before(hashes), hashes.view(np.int64)))
                 held += len(hashes)
                 if held > 1 << 21:
@@ -334,10 +339,11 @@ def score_texts(df: DataFrame, id_col: str, text_col: str, held_out: Column) ->
         for batch in batches:
             rows = []
             for text in batch.column(2):
-                run = split_words(text.as_py())
+                text = text.as_py()
+                run = split_words(text)
                 place = np.fromiter(map(places.get, run, repeat(-1)), np.int64, len(run))
                 known = place >= 0
-                foreseen, chances = successors.predict(run)
+                foreseen, chances = successors.predict(text)
                 rows.append((
                     len(run), sum(map(len, run)) + len(run), int(known.sum()), values[place[known], 0].sum(),
                     values[place[known & ~foreseen], 1].sum() + chances.sum(), list(compress(run, (~known).tolist())), ~foreseen[~known],

@@ -48,12 +48,11 @@ def shingles(text: str | None) -> np.ndarray:
 
     A shorter text is one shingle; a text without words has none.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
+    hashes = hash_words(text)
+    if not len(hashes):
         return np.zeros(0, np.int64)
-    hashes = hash_words(words)
-    size = min(WORDS, len(words))
-    count = len(words) - size + 1
+    size = min(WORDS, len(hashes))
+    count = len(hashes) - size + 1
     mixed = np.full(count, size, np.uint64)
     for k in range(size):
         mixed += hashes[k : k + count] * _FACTORS[k]

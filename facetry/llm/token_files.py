@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ from tokenizers import Tokenizer
 from facetry.llm.storage import attempt_name, locate
 
 _NO_ID = np.iinfo(np.int64).min
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 1_000_000
 _LONGEST_CACHED = 64
+_TEXTS = 250
 
 
 class Encoder:
@@ -51,30 +53,36 @@ class Encoder:
         self.later: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> dict[str, bytes]:
-        """The encoded ``pieces``, and what of them is worth keeping in ``known``."""
+        """Have all ``pieces`` in ``known``; those too long to keep are returned instead."""
         new = [p for p in pieces if p not in known]
+        if len(known) + len(new) > _CACHED_PIECES:
+            known.clear()
+            new = list(pieces)
         encoded = self.tokenizer.encode_batch_fast([lead + p for p in new], add_special_tokens=False)
         found = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(new, encoded)}
-        if len(known) + len(found) > _CACHED_PIECES:
-            kept = {p: known[p] for p in pieces if p in known}
-            known.clear()
-            known.update(kept)
         known.update((p, i) for p, i in found.items() if len(p) <= _LONGEST_CACHED)
         return {p: i for p, i in found.items() if len(p) > _LONGEST_CACHED}
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as bytes of ``dtype``."""
-        if not text:
-            return b""
-        pieces = re.split(r"(?<=\S) ", text) if re.search(r"\s ", text) else text.split(" ")
-        head, tail = pieces[0], pieces[1:]
-        long_head = {} if head in self.first else self._learn(self.first, {head}, "")
-        start = long_head.get(head) or self.first.get(head, b"")
-        try:
-            return start + b"".join(map(self.later.__getitem__, tail))
-        except KeyError:
-            long = self._learn(self.later, set(tail), " ")
-            return start + b"".join(long[p] if p in long else self.later[p] for p in tail)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as bytes of ``dtype``."""
+        cut = [re.split(r"(?<=\S) ", t) if re.search(r"\s ", t) else t.split(" ") for t in texts]
+        long_first = self._learn(self.first, {pieces[0] for pieces in cut}, "")
+        long_later = self._learn(self.later, set().union(*(pieces[1:] for pieces in cut)), " ")
+        results = []
+        for text, (first, *later) in zip(texts, cut):
+            start = self.first[first] if first in self.first else long_first[first]
+            if long_later and not long_later.keys().isdisjoint(later):
+                rest = b"".join(long_later[p] if p in long_later else self.later[p] for p in later)
+            else:
+                rest = b"".join(map(self.later.__getitem__, later))
+            results.append(start + rest if text else b"")
+        return results
+
+
+@lru_cache(1)
+def _encoder(path: str) -> Encoder:
+    """A worker's encoder, kept from task to task."""
+    return Encoder(path)
 
 
 def write_token_files(df: DataFrame, id_col: str, text_col: str, folder: str, tokenizer: str, end_id: int = 0) -> DataFrame:
@@ -95,15 +103,15 @@ def write_token_files(df: DataFrame, id_col: str, text_col: str, folder: str, to
         out = None
         for batch in batches:
             if out is None:
-                encoder = Encoder(tokenizer)
+                encoder = _encoder(tokenizer)
                 end = np.array([end_id], encoder.dtype).tobytes()
                 store, base = locate(folder)
                 store.create_dir(base, recursive=True)
                 out = store.open_output_stream(f"{base}/{name}.bin", compression=None)
-            for text in batch.column(1):
-                data = encoder.encode(text.as_py())
-                out.write(data + end)
-                offsets.append(offsets[-1] + len(data) // encoder.dtype.itemsize + 1)
+            for at in range(0, batch.num_rows, _TEXTS):
+                for data in encoder.encode(batch.column(1).slice(at, _TEXTS).to_pylist()):
+                    out.write(data + end)
+                    offsets.append(offsets[-1] + len(data) // encoder.dtype.itemsize + 1)
             ids.append(batch.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False).astype("<i8"))
         if out is None:
             return
