@@ -42,5 +42,6 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
         )
         state = pairs.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(node, far))")).first()
         if state == seen:
-            return pairs.select("node", F.col("far").alias("root"))
+            roots = pairs.select(F.col("far").alias("node"), F.col("far").alias("root")).distinct()
+            return pairs.select("node", F.col("far").alias("root")).unionByName(roots)
         seen = state

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -49,6 +50,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        ids = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        self.line_end, self.marks = ids("\n"), {mark: ids(mark) for mark in ".,;:!?"}
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
@@ -58,25 +61,27 @@ class Encoder:
         if len(known) + len(new) > _CACHED_PIECES:
             known.clear()
             new = list(pieces)
-        encoded = self.tokenizer.encode_batch_fast([lead + p for p in new], add_special_tokens=False)
-        found = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(new, encoded)}
+        # A mark after a letter is a token of its own, so "word," needs only "word" and ",".
+        marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
+        whole = list({*new}.difference(marked).union(p[:-1] for p in marked).difference(known))
+        encoded = self.tokenizer.encode_batch_fast([lead + p for p in whole], add_special_tokens=False)
+        found = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(whole, encoded)}
+        found.update([(p, (found.get(p[:-1]) or known[p[:-1]]) + self.marks[p[-1]]) for p in marked])
         known.update((p, i) for p, i in found.items() if len(p) <= _LONGEST_CACHED)
         return {p: i for p, i in found.items() if len(p) > _LONGEST_CACHED}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as bytes of ``dtype``."""
-        cut = [re.split(r"(?<=\S) ", t) if re.search(r"\s ", t) else t.split(" ") for t in texts]
-        long_first = self._learn(self.first, {pieces[0] for pieces in cut}, "")
-        long_later = self._learn(self.later, set().union(*(pieces[1:] for pieces in cut)), " ")
-        results = []
-        for text, (first, *later) in zip(texts, cut):
-            start = self.first[first] if first in self.first else long_first[first]
-            if long_later and not long_later.keys().isdisjoint(later):
-                rest = b"".join(long_later[p] if p in long_later else self.later[p] for p in later)
-            else:
-                rest = b"".join(map(self.later.__getitem__, later))
-            results.append(start + rest if text else b"")
-        return results
+        # A single line end between visible characters is a token of its own.
+        lines = [[t] if re.search(r"\s\s", t) or t[-1:].isspace() or t[:1].isspace() else t.split("\n") for t in texts]
+        cut = [[re.split(r"(?<=\S) ", x) if len(own) == 1 and re.search(r"\s ", x) else x.split(" ") for x in own] for own in lines]
+        long_first = self._learn(self.first, {pieces[0] for own in cut for pieces in own}, "")
+        long_later = self._learn(self.later, set().union(*(pieces[1:] for own in cut for pieces in own)), " ")
+        first, later = ChainMap(long_first, self.first) if long_first else self.first, ChainMap(long_later, self.later) if long_later else self.later
+        return [
+            self.line_end.join(first[pieces[0]] + b"".join(map(later.__getitem__, pieces[1:])) for pieces in own) if text else b""
+            for text, own in zip(texts, cut)
+        ]
 
 
 @lru_cache(1)
