@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from facetry.operators.partitioning import spread
 
 
 def _c(name: str) -> Column:
@@ -37,13 +36,11 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str], lg_config_k: int =
     buffers are opaque binaries, so the aggregate stays small however many
     columns are profiled.
     """
-    hashed = spread(
-        df.select(
-            *[
-                F.when(_c(c).isNull(), F.lit(None)).otherwise(F.xxhash64(_c(c))).alias(f"h{i}")
-                for i, c in enumerate(columns)
-            ]
-        )
+    hashed = df.select(
+        *[
+            F.when(_c(c).isNull(), F.lit(None)).otherwise(F.xxhash64(_c(c))).alias(f"h{i}")
+            for i, c in enumerate(columns)
+        ]
     )
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"h{i}").alias("h")) for i, c in enumerate(columns)]

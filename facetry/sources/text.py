@@ -14,5 +14,5 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     strings. Files are split and read in parallel like any text input.
     """
     return spark.read.option("lineSep", "\n").text(path).select(
-        F.regexp_replace(F.col("value"), "\r$", "").alias("value")
+        F.regexp_replace(F.col("value"), r"\r\z", "").alias("value")
     )

@@ -5,6 +5,9 @@ import io
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from facetry.functions.delimited import split_fields
 from facetry.sources import delimited as dl
 from facetry.sources.text import read_text_lines
 
@@ -125,3 +128,10 @@ def test_empty_leading_and_trailing_fields(spark):
     df = spark.createDataFrame([(s,) for s in samples], "line string")
     got = [r.f for r in df.select(split_fields(F.col("line"), ",").alias("f")).collect()]
     assert got == [["", "a", "b"], ["", "", ""], ["a", "", "b"], ["a", "b", ""], ["", "x"], ["", "q", ""]]
+
+
+def test_long_and_multi_line_quoted_fields(spark):
+    long, doubled = "x" * 500_000, '"' * 200_000
+    line = f'a,"{long}","{doubled * 2}","b\rc d",e\r\r'
+    row = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"), ",").alias("f")).first()
+    assert row.f == ["a", long, doubled, "b\rc d", "e\r"]
