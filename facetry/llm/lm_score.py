@@ -43,7 +43,7 @@ SUCCESSOR_SHARE = 2.5e-7
 _LEVELS = 7
 _STEPS = 32
 _BLOCK_BITS = 14
-_BATCH = 2000
+_BATCH = 1000
 _PHI, _FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x100000001B3)
 _OFFSETS = np.cumsum([0] + [1 << bits for _, bits in CONTEXTS])
 
@@ -99,7 +99,7 @@ class Mixer:
         return np.log((on + 0.4) / (off + 0.4)), level[0] * _LEVELS + level[1]
 
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip((odds * self.weights[gate].T).sum(0), -16, 16)))
+        return 1 / (1 + np.exp(-np.clip(np.einsum("cn,nc->n", odds, self.weights[gate]), -16, 16)))
 
     def _step(self, chance: np.ndarray, gate: np.ndarray) -> np.ndarray:
         logit = np.log(chance / (1 - chance))
@@ -127,12 +127,17 @@ class LanguageModel:
     """Counts of all contexts with the mixer on top."""
 
     def __init__(self, counts: np.ndarray, mixer: Mixer):
-        self.counts, self.mixer = counts, mixer
+        # The same inputs as in training, worked out once for every place.
+        off, on = counts.T
+        self.odds = np.log((on + 0.4) / (off + 0.4)).astype(np.float32)
+        self.level = np.minimum(_LEVELS - 1, np.log2(1 + off + on) / 2).astype(np.uint8)
+        self.mixer = mixer
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word with the space after it."""
         word, value, places = _bits(words)
-        odds, gate = self.mixer.inputs(*np.moveaxis(self.counts[places], -1, 0))
+        odds, level = self.odds[places], self.level[places[-2:]].astype(np.int64)
+        gate = level[0] * _LEVELS + level[1]
         chance = self.mixer.refine(self.mixer.mix(odds, gate), gate)
         return np.bincount(word, np.log10(np.where(value, chance, 1 - chance)), len(words))
 
@@ -250,7 +255,7 @@ def _gather_counts(words: DataFrame) -> np.ndarray:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * _OFFSETS[-1])
-        for run, times in _runs(batches, 10_000):
+        for run, times in _runs(batches, 1000):
             word, value, places = _bits(run)
             for place in places:
                 np.add.at(counts, 2 * place + value, times[word])
@@ -289,7 +294,7 @@ def _train_mixer(words: DataFrame, counts: np.ndarray) -> Mixer:
 
     mixer, total = Mixer(), 0.0
     sums = np.zeros_like(mixer.weights)
-    for seen, weights, outcomes in words.mapInArrow(learn, "seen double, weights binary, outcomes binary").toLocalIterator():
+    for seen, weights, outcomes in words.mapInArrow(learn, "seen double, weights binary, outcomes binary").collect():
         sums += seen * np.frombuffer(weights).reshape(sums.shape)
         mixer.outcomes += np.frombuffer(outcomes).reshape(mixer.outcomes.shape)
         total += seen
@@ -320,7 +325,7 @@ def score_texts(df: DataFrame, id_col: str, text_col: str, held_out: Column) ->
     spread = total + SMOOTHING * (distinct + 1)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, times in _runs(batches, 10_000):
+        for run, times in _runs(batches, 1000):
             yield pa.RecordBatch.from_pydict({
                 "word": pa.array(run, pa.binary()), "n": pa.array(times.astype(np.int64)),
                 "base": np.log10((times + SMOOTHING) / spread), "model": model.log10(run),
