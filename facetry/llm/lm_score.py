@@ -46,6 +46,9 @@ _BLOCK_BITS = 14
 _BATCH = 1000
 _PHI, _FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0x100000001B3)
 _OFFSETS = np.cumsum([0] + [1 << bits for _, bits in CONTEXTS])
+# For each byte its bits from the highest on, and before each of them the bits seen so far after a leading 1.
+_VALUES = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
+_SEEN_BITS = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -73,16 +76,23 @@ def _bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             powers = np.cumprod(np.full(int(lengths.max()), _FACTOR, np.uint64))
             summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * powers[inside])])
             key = summed[:-1] - summed[starts]
-        contexts.append((key * _PHI, bits))
-    value = np.empty((len(data), 8), np.int64)
+        contexts.append(((key ^ key >> np.uint64(31)) * _PHI >> np.uint64(64 - bits)).astype(np.int64))
+    # All bits of a letter lie in one block of 256 places.
+    seen = _SEEN_BITS[data]
     places = np.empty((len(CONTEXTS), len(data), 8), np.int64)
-    for k in range(8):
-        node = (data >> np.uint8(8 - k) if k else np.zeros(len(data), np.uint8)).astype(np.uint64) | np.uint64(1 << k)
-        value[:, k] = data >> np.uint8(7 - k) & 1
-        for c, (key, bits) in enumerate(contexts):
-            mixed = (key ^ key >> np.uint64(31)) + node * _FACTOR
-            places[c, :, k] = (mixed * _PHI >> np.uint64(64 - bits)).astype(np.int64) + _OFFSETS[c]
-    return np.repeat(word, 8), value.ravel(), places.reshape(len(CONTEXTS), -1)
+    for c, context in enumerate(contexts):
+        np.bitwise_xor((context + _OFFSETS[c])[:, None], seen, out=places[c])
+    return np.repeat(word, 8), _VALUES[data].ravel(), places.reshape(len(CONTEXTS), -1)
+
+
+def _levels(seen: np.ndarray) -> np.ndarray:
+    """How much a context has seen, in few steps."""
+    return np.minimum(_LEVELS - 1, np.log2(1 + seen) / 2).astype(np.uint8)
+
+
+def _gate(levels: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The set of weights for each bit, by the levels of its two longest contexts."""
+    return levels[places[-2]].astype(np.int64) * _LEVELS + levels[places[-1]]
 
 
 class Mixer:
@@ -92,30 +102,28 @@ class Mixer:
         self.weights = np.full((_LEVELS * _LEVELS, len(CONTEXTS)), 0.3)
         self.outcomes = np.zeros((_LEVELS * _LEVELS * _STEPS, 2))
 
-    @staticmethod
-    def inputs(off: np.ndarray, on: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The predictors' log-odds and the gate, from how often each bit was off and on."""
-        level = np.minimum(_LEVELS - 1, np.log2(1 + off[-2:] + on[-2:]) / 2).astype(np.int64)
-        return np.log((on + 0.4) / (off + 0.4)), level[0] * _LEVELS + level[1]
-
     def mix(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(np.einsum("cn,nc->n", odds, self.weights[gate]), -16, 16)))
+        """The log-odds of each bit by all predictors."""
+        return np.clip(np.einsum("cn,nc->n", odds, self.weights[gate]), -16, 16)
 
-    def _step(self, chance: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        logit = np.log(chance / (1 - chance))
-        return gate * _STEPS + np.clip((logit * 2 + _STEPS / 2).astype(np.int64), 0, _STEPS - 1)
+    def _step(self, mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return gate * _STEPS + np.clip((mixed * 2 + _STEPS / 2).astype(np.int64), 0, _STEPS - 1)
 
-    def refine(self, chance: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """Pull a probability towards how often such predictions came true."""
-        off, on = self.outcomes[self._step(chance, gate)].T
+    def refine(self, mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """The probability of each bit, pulled towards how often such predictions came true."""
+        off, on = self.outcomes.T
         seen = np.minimum(off + on, 1e4)
-        share = (on + chance) / (off + on + 1)
-        return np.clip((chance * 1e4 + share * seen) / (1e4 + seen), 1e-7, 1 - 1e-7)
+        # The share of bits that were on counts by how many were seen, up to half.
+        trust = seen / (1e4 + seen) / (off + on + 1)
+        step = self._step(mixed, gate)
+        chance = (trust + 1e4 / (1e4 + seen))[step] / (1 + np.exp(-mixed)) + (trust * on)[step]
+        return np.clip(chance, 1e-7, 1 - 1e-7)
 
     def learn(self, odds: np.ndarray, gate: np.ndarray, value: np.ndarray, times: np.ndarray) -> None:
         """Predict a batch of bits, then correct the weights and note the outcomes."""
-        chance = self.mix(odds, gate)
-        self.outcomes += np.stack([np.bincount(self._step(chance, gate), times * (value == v), len(self.outcomes)) for v in (0, 1)], 1)
+        mixed = self.mix(odds, gate)
+        chance = 1 / (1 + np.exp(-mixed))
+        self.outcomes += np.bincount(2 * self._step(mixed, gate) + value, times, self.outcomes.size).reshape(-1, 2)
         error, spread = times * (value - chance), times * (chance * (1 - chance) + 1e-3)
         for c, odd in enumerate(odds):
             push = np.bincount(gate, error * odd, len(self.weights))
@@ -127,18 +135,17 @@ class LanguageModel:
     """Counts of all contexts with the mixer on top."""
 
     def __init__(self, counts: np.ndarray, mixer: Mixer):
-        # The same inputs as in training, worked out once for every place.
+        # The mixer's inputs, worked out once for every place.
         off, on = counts.T
         self.odds = np.log((on + 0.4) / (off + 0.4)).astype(np.float32)
-        self.level = np.minimum(_LEVELS - 1, np.log2(1 + off + on) / 2).astype(np.uint8)
+        self.levels = _levels(off + on)
         self.mixer = mixer
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word with the space after it."""
         word, value, places = _bits(words)
-        odds, level = self.odds[places], self.level[places[-2:]].astype(np.int64)
-        gate = level[0] * _LEVELS + level[1]
-        chance = self.mixer.refine(self.mixer.mix(odds, gate), gate)
+        gate = _gate(self.levels, places)
+        chance = self.mixer.refine(self.mixer.mix(self.odds[places], gate), gate)
         return np.bincount(word, np.log10(np.where(value, chance, 1 - chance)), len(words))
 
 
@@ -282,12 +289,13 @@ def _train_mixer(words: DataFrame, counts: np.ndarray) -> Mixer:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, seen = Mixer(), 0.0
+        # One occurrence of the word itself is taken out of what it is predicted from.
+        rest = np.maximum(counts - 1, 0)
+        odds = np.log((np.stack([counts[:, 1], rest[:, 1]], 1) + 0.4) / (np.stack([rest[:, 0], counts[:, 0]], 1) + 0.4)).ravel()
+        levels = _levels(np.maximum(counts.sum(1) - 1, 0))
         for run, times in _runs(batches, _BATCH):
             word, value, places = _bits(run)
-            off, on = np.moveaxis(counts[places], -1, 0).astype(float)
-            # One occurrence of the word itself is taken out of what it is predicted from.
-            off, on = np.maximum(off - (value == 0), 0), np.maximum(on - value, 0)
-            mixer.learn(*mixer.inputs(off, on), value, times[word])
+            mixer.learn(odds[2 * places + value], _gate(levels, places), value, times[word])
             seen += times.sum()
         if seen:
             yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [mixer.weights.tobytes()], "outcomes": [mixer.outcomes.tobytes()]})
