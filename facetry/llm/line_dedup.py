@@ -56,11 +56,13 @@ def _alike(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = join_lookup(lines.select("h", "line"), wanted, "h", F.lit(16), "left_semi").groupBy("h").agg(F.min("line").alias("line"))
     side = lambda x: texts.select(F.col("h").alias(x), F.col("line").alias(f"line_{x}"))
     both = join_spread(pairs.join(side("a"), "a"), side("b"), ["b"], "a")
-    sets = both.select("a", "b", *(F.array_distinct(_shingles(F.col(f"line_{x}"))).alias(f"set_{x}") for x in "ab"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return sets.withColumn("shared", shared).filter(
-        F.col("shared") >= SIMILARITY * (F.size("set_a") + F.size("set_b") - F.col("shared"))
-    ).filter("shared > 0").select("a", "b")
+    # Within the functions below, sets and sizes are worked out once a pair; in plain columns the filter would repeat them.
+    sets = F.array(F.struct(*(F.array_distinct(_shingles(F.col(f"line_{x}"))).alias(x) for x in "ab")))
+    sizes = F.transform(sets, lambda s: F.struct(
+        F.size(F.array_intersect(s["a"], s["b"])).alias("shared"), (F.size(s["a"]) + F.size(s["b"])).alias("total")
+    ))
+    enough = lambda n: (n["shared"] > 0) & (n["shared"] >= SIMILARITY * (n["total"] - n["shared"]))
+    return both.filter(F.exists(sizes, enough)).select("a", "b")
 
 
 def dedup_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -78,7 +80,7 @@ def dedup_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     lines = _lines(df, id_col, text_col)
     signature = F.slice(F.sort_array(_shingles(F.col("line"), _BEGINNING)), 1, _SIGNATURE)
     (
-        lines.select("h", "id", "ref", "place", _bands(signature, F.col("h")).alias("bands")).groupBy("h")
+        lines.withColumn("signature", signature).select("h", "id", "ref", "place", _bands(F.col("signature"), F.col("h")).alias("bands")).groupBy("h")
         .agg(F.min(F.struct("id", "ref", "place")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"))
         .write.parquet(f"{folder}/distinct")
     )
@@ -112,9 +114,9 @@ def dedup_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = df.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), F.xxhash64(F.col(f"`{id_col}`"), text).alias("ref"))
     joined = join_lookup(rows, dropped, "ref", F.size("places") * 4 + 32, "left").withColumn("lines", F.split("text", "\n"))
     # The runs of lines between the dropped ones.
-    stops = F.concat(F.array(F.lit(-1)), F.col("places"), F.array(F.size("lines")))
+    joined = joined.withColumn("stops", F.concat(F.array(F.lit(-1)), F.col("places"), F.array(F.size("lines"))))
     runs = F.transform(F.sequence(F.lit(1), F.size("places") + 1), lambda i: F.slice(
-        F.col("lines"), F.get(stops, i - 1) + 2, F.get(stops, i) - F.get(stops, i - 1) - 1
+        F.col("lines"), F.get("stops", i - 1) + 2, F.get("stops", i) - F.get("stops", i - 1) - 1
     ))
     return joined.select(
         F.col("id").alias(id_col), F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n")).alias("text"),
