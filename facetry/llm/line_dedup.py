@@ -44,9 +44,9 @@ def _bands(signature: Column, whole: Column) -> Column:
 def _lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that isn't blank: its document, place and hash."""
     text = F.col(f"`{text_col}`").cast("string")
-    rows = df.select(
-        F.col(f"`{id_col}`").alias("id"), F.xxhash64(F.col(f"`{id_col}`"), text).alias("ref"), F.posexplode(F.split(text, "\n")).alias("place", "line")
-    )
+    # The hash of the whole text comes before the lines are taken apart, or each line would work it out again.
+    docs = df.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(F.col(f"`{id_col}`"), text).alias("ref"), text.alias("text"))
+    rows = docs.select("id", "ref", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return rows.withColumn("line", F.lower(F.trim("line"))).filter("line != ''").withColumn("h", F.xxhash64("line"))
 
 
