@@ -33,7 +33,7 @@ import datetime as dt
 import json
 import re
 from dataclasses import dataclass
-from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal, InvalidOperation
+from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal, InvalidOperation
 from functools import reduce
 from typing import Any
 
@@ -50,6 +50,8 @@ _NUMBER = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
 _DATE = re.compile(r"(\d{4})-(\d{2})-(\d{2})")
 _DATETIME = re.compile(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})")
 _HEX = re.compile(r"(?:[0-9a-fA-F]{2})*")
+# Enough digits for every value of a decimal column.
+_DIGITS = Context(prec=80)
 
 
 class FacetSpecError(ValueError):
@@ -127,18 +129,14 @@ def parse_boolean(value: Any) -> bool | None:
     """A JSON boolean or the text true/false in any case, else None."""
     if isinstance(value, bool):
         return value
-    if isinstance(value, str) and value.strip().lower() in ("true", "false"):
-        return value.strip().lower() == "true"
+    if isinstance(value, str) and value.lower() in ("true", "false"):
+        return value.lower() == "true"
     return None
 
 
 def parse_text(value: Any) -> str | None:
-    """Text as given; a JSON number or boolean as its JSON spelling."""
-    if isinstance(value, str):
-        return value
-    if isinstance(value, (bool, int, float)):
-        return json.dumps(value)
-    return None
+    """Text as given, else None."""
+    return value if isinstance(value, str) else None
 
 
 def parse_binary(value: Any) -> bytes | None:
@@ -177,11 +175,22 @@ def _parse_bound(form: str, family: str, value: Any):
 # ---------------------------------------------------------------- spec parsing
 
 
+class _Object(dict):
+    """A JSON object whose items include those with repeated keys."""
+
+    def __init__(self, pairs: list[tuple[str, Any]]):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+    def items(self) -> list[tuple[str, Any]]:
+        return self.pairs
+
+
 def load_spec(spec: Any) -> Any:
-    """Accept a mapping or its JSON text."""
+    """Accept a mapping or its JSON text; entries under repeated keys all count."""
     if isinstance(spec, (str, bytes, bytearray)):
         try:
-            return json.loads(spec)
+            return json.loads(spec, object_pairs_hook=_Object)
         except (ValueError, TypeError) as exc:
             raise FacetSpecError(f"spec is not valid JSON: {exc}") from None
     return spec
@@ -262,9 +271,15 @@ def spec_is_valid(spec: Any, schema: T.StructType) -> bool:
 # ---------------------------------------------------------------- typed bounds
 
 
-def _integral_limits(dtype: T.DataType) -> tuple[int, int]:
-    bits = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}[type(dtype)]
-    return -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
+def _limits(dtype: T.DataType) -> tuple[Decimal, Decimal] | None:
+    """The lowest and highest value of an integer or decimal type."""
+    if isinstance(dtype, T.DecimalType):
+        top = Decimal(10**dtype.precision - 1).scaleb(-dtype.scale, _DIGITS)
+        return top.copy_negate(), top
+    if isinstance(dtype, INTEGRAL_TYPES):
+        bits = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}[type(dtype)]
+        return Decimal(-(2 ** (bits - 1))), Decimal(2 ** (bits - 1) - 1)
+    return None
 
 
 def numeric_bounds(dtype: T.DataType, lo: Decimal, hi: Decimal):
@@ -274,35 +289,27 @@ def numeric_bounds(dtype: T.DataType, lo: Decimal, hi: Decimal):
     type can hold, so the comparison stays exact and still reaches the scan as
     a pushed filter. Returns None when nothing can match.
     """
-    if isinstance(dtype, INTEGRAL_TYPES):
-        tmin, tmax = _integral_limits(dtype)
-        ilo = max(int(lo.to_integral_value(ROUND_CEILING)), tmin)
-        ihi = min(int(hi.to_integral_value(ROUND_FLOOR)), tmax)
-        return None if ilo > ihi else (ilo, ihi)
-    if isinstance(dtype, T.DecimalType):
-        step = Decimal(1).scaleb(-dtype.scale)
-        top = Decimal(10) ** (dtype.precision - dtype.scale) - step
-        qlo = max(lo.quantize(step, rounding=ROUND_CEILING), -top)
-        qhi = min(hi.quantize(step, rounding=ROUND_FLOOR), top)
-        return None if qlo > qhi else (qlo, qhi)
+    limits = _limits(dtype)
+    if limits:
+        # Bounds beyond the type's values are cut before any conversion, however many digits they have.
+        lo, hi = max(lo, limits[0]), min(hi, limits[1])
+        if lo > hi:
+            return None
+        step = Decimal(1).scaleb(-dtype.scale if isinstance(dtype, T.DecimalType) else 0)
+        low = lo.quantize(step, rounding=ROUND_CEILING, context=_DIGITS)
+        high = hi.quantize(step, rounding=ROUND_FLOOR, context=_DIGITS)
+        if low > high:
+            return None
+        return (low, high) if isinstance(dtype, T.DecimalType) else (int(low), int(high))
     flo, fhi = float(lo), float(hi)
     return None if flo > fhi else (flo, fhi)
 
 
 def exact_numeric_value(dtype: T.DataType, value: Decimal):
     """The column-typed value equal to ``value``, or None if the type cannot hold it."""
-    if isinstance(dtype, INTEGRAL_TYPES):
-        if value != value.to_integral_value():
-            return None
-        tmin, tmax = _integral_limits(dtype)
-        iv = int(value)
-        return iv if tmin <= iv <= tmax else None
-    if isinstance(dtype, T.DecimalType):
-        step = Decimal(1).scaleb(-dtype.scale)
-        q = value.quantize(step, rounding=ROUND_FLOOR)
-        if q != value or abs(q) >= Decimal(10) ** (dtype.precision - dtype.scale):
-            return None
-        return q
+    if _limits(dtype):
+        bounds = numeric_bounds(dtype, value, value)
+        return bounds and bounds[0]
     return float(value)
 
 

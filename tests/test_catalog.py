@@ -194,6 +194,30 @@ def test_resume_after_crashes_inside_writes(spark, batch):
     assert summary == {"quakes": ("/f/q.csv", 2, 4, 4, 1), "station_x": ("/f/s.csv", 1, 2, 2, 1)}
 
 
+def test_column_rows_of_other_datasets_stay(spark):
+    cat = Catalog.fresh(spark, "test_classify_many")
+    cat.classify_many({"a": spark.range(1).schema})
+    cat.classify_many({"b": spark.range(1).schema})
+    assert sorted(r.db_name for r in cat.column_catalog().collect()) == ["a", "b"]
+
+
+def test_resume_with_leftover_files(spark, batch):
+    def folder(db):
+        return spark.sql(f"DESCRIBE DATABASE {db}").filter("info_name = 'Location'").first()["info_value"]
+
+    assert not batch.run(max_steps=1)
+    # Made-up leftovers of a stopped run: files of an unfinished table, and registry files without their catalog entries.
+    name = batch._created()[0].dataset
+    spark.catalog.createTable(batch.catalog.data_table(name), source="parquet", schema=spark.range(1).schema)
+    spark.range(3).write.mode("append").parquet(f"{folder(batch.catalog.data_db)}/{name}")
+    for req in batch._created():
+        left = spark.createDataFrame([(None, 7)], "db_id int, user_id int")
+        left.write.parquet(f"{folder(batch.catalog.meta_db)}/database_info/db_name={req.dataset}")
+    assert IngestBatch(spark, batch.catalog, batch.requests, batch.lines, batch.work).run()
+    summary = {r.dataset: tuple(r)[1:] for r in batch.created_summary().collect()}
+    assert summary == {"quakes": ("/f/q.csv", 2, 4, 4, 1), "station_x": ("/f/s.csv", 1, 2, 2, 1)}
+
+
 def test_partitioned_dataset_prunes_folders(spark):
     import contextlib
     import io

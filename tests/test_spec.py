@@ -130,3 +130,26 @@ def test_timestamp_ntz_and_date_columns(spark):
     assert sorted(r.k for r in facet_filter(df, {"date": [{"ts": ["2024-01-05", "2024-01-20"]}]}).collect()) == [1, 2]
     assert [r.k for r in facet_filter(df, {"date": [{"d": ["2024-01-01", "2024-01-20"]}]}).collect()] == [1]
     assert [r.k for r in facet_filter(df, {"timestamp": [{"d": ["2024-01-05 00:00:01", "2024-01-30"]}]}).collect()] == [2]
+
+
+def test_bounds_beyond_a_type_and_wide_decimals(spark):
+    from decimal import Decimal
+
+    wide = Decimal("12345678901234567890123456789012345.678")
+    df = spark.createDataFrame([(1, Decimal("1.5"), 5, wide), (2, Decimal("-1.5"), -5, -wide)], "k int, d decimal(7,3), b bigint, w decimal(38,3)")
+    ids = lambda spec: sorted(r.k for r in facet_filter(df, spec).collect())
+    assert ids({"numeric": [{"d": [0, 1e30]}]}) == [1]
+    assert ids({"numeric": [{"b": [0, "1e1000000"]}]}) == [1]
+    assert ids({"numeric": [{"d": ["1e30", "1e31"]}]}) == []
+    assert ids({"numeric": [{"w": [str(wide), "1e60"]}]}) == [1]
+    assert ids({"string": [{"b": ["1e1000000", -5]}]}) == [2]
+
+
+def test_entries_under_repeated_keys_all_count(quakes):
+    spec = '{"string": [{"magType": ["Md"]}], "string": [{"magType": ["mb_lg"]}]}'
+    assert facet_filter(quakes, spec).count() == 0
+
+
+def test_list_values_have_the_type_of_their_column():
+    assert not spec_is_valid({"string": [{"magType": [5]}]}, SCHEMA)
+    assert spec_is_valid({"string": [{"magType": ["5"]}]}, SCHEMA)
