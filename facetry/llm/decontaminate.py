@@ -1,7 +1,9 @@
 """Benchmark passages in documents, found by q-gram counting and alignment.
 
 Texts are compared without case (A-Z), spaces and ASCII punctuation. Benchmark
-items are cut into overlapping windows, so that a part of an item is found too.
+items are cut into overlapping windows, so that a part of an item is found too:
+any ``PASSAGE`` letters and digits in a row, wherever in the item they begin, hold
+a whole short window. Long windows add passages whose edits lie close together.
 A window that occurs in a document with at most ``e`` edits shares at least
 ``length - q + 1 - q * e`` q-grams with it, all near one diagonal. So shared
 q-grams are counted in overlapping diagonal bands; the bands that reach this
@@ -21,11 +23,15 @@ from pyspark.sql import types as T
 
 Q = 8
 WINDOW = 100
+# The shortest part of a longer item that is always found. At the default rate it
+# may have as many edits as a short window, so each such window in it will do.
+PASSAGE = 62
+SHORT_WINDOW = 50
 EDIT_RATE = 0.08
 SHORTEST = 32
 # Benchmarks are searched for in blocks of about this many bytes, so that what
 # is sent to the executors stays small however large a benchmark is.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _PIECE = 1 << 21
 _BITS = 20
@@ -46,6 +52,15 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return grams
 
 
+def _window_places(length: int) -> list[tuple[int, int]]:
+    """Start and stop of an item's windows; an item that is shorter than a window is one."""
+    places = set()
+    for size, step in ((WINDOW, WINDOW // 2), (SHORT_WINDOW, PASSAGE - SHORT_WINDOW + 1)):
+        last = max(0, length - size)
+        places |= {(at, min(length, at + size)) for at in (*range(0, last, step), last)}
+    return sorted(places)
+
+
 def _bucket(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _BITS)
 
@@ -57,17 +72,16 @@ class PassageIndex:
         self.items, self.windows = [], []
         for item, text in items:
             data = _folded(text)
-            last = max(0, len(data) - WINDOW)
-            for at in sorted({*range(0, last, WINDOW // 2), last}) if len(data) >= SHORTEST else ():
+            for start, stop in _window_places(len(data)) if len(data) >= SHORTEST else ():
                 self.items.append(item)
-                self.windows.append(np.frombuffer(data[at : at + WINDOW], np.uint8))
+                self.windows.append(np.frombuffer(data[start:stop], np.uint8))
         lengths = np.array([len(w) for w in self.windows], np.int64)
         self.edits = np.floor(lengths * edit_rate).astype(np.int64)
         self.needed = np.maximum(1, lengths - Q + 1 - Q * self.edits)
         grams = np.concatenate([_grams(w) for w in self.windows] or [np.zeros(0, np.uint64)])
         sizes = np.maximum(lengths - Q + 1, 0)
-        owner = np.repeat(np.arange(len(lengths)), sizes)
-        place = np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        owner = np.repeat(np.arange(len(lengths), dtype=np.int32), sizes)
+        place = (np.arange(len(grams)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint8)
         order = np.argsort(grams, kind="stable")
         self.keys, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
         self.owner, self.place = owner[order], place[order]
@@ -95,7 +109,7 @@ class PassageIndex:
 
         counts = self.count[found]
         entry = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(self.first[found], counts)
-        window = self.owner[entry]
+        window = self.owner[entry].astype(np.int64)
         diagonal = np.repeat(at, counts) - self.place[entry] + WINDOW
         # Bands of 2(e+1) diagonals that overlap by half: any e+1 neighbours share one.
         band = diagonal // (self.edits[window] + 1)
@@ -202,7 +216,8 @@ def benchmark_passages(
     ``id_col``, item_id (as text), start and stop of the passage in the text, and
     the fewest edits of its windows. Documents without a passage have no row. Null
     and empty texts hold none; items that are null or shorter than 32 letters and
-    digits are not looked for. Rows with null or repeated ids are reported each by
+    digits are not looked for. Of longer items any 62 letters and digits in a row are
+    found, with up to 4 edits at the default rate. Rows with null or repeated ids are reported each by
     itself; extra columns are ignored; empty tables give an empty result.
     """
     docs = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
