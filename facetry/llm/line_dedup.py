@@ -13,6 +13,8 @@ all meet the same few, and each line is in several buckets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +26,35 @@ from facetry.session import new_run_dir
 SHINGLE = 8
 SIMILARITY = 0.75
 _SIGNATURE, _ROWS = 12, 3
-# For signatures, shingles count that begin with a vowel, a digit or a non-ASCII character.
-_BEGINNING = r"[aeiouy0-9\x{80}-\x{10FFFF}]"
+# Similar lines with no more shingles than this may have no three neighbouring hashes in common, but always two.
+_FEW = 8
+
+
+def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), function), F.lit(0))
 
 
-def _shingles(line: Column, beginning: str = ".") -> Column:
-    """Hashes of the line's shingles."""
-    found = F.regexp_extract_all(line, F.lit(f"(?s)(?=({beginning}.{{{SHINGLE - 1}}}))"), F.lit(1))
-    return F.transform(found, lambda x: F.xxhash64(x))
+def _shingles(line: Column) -> Column:
+    """Hashes of the line's distinct shingles."""
+    # In UTF-32 a character is four bytes, so that each shingle is found without reading the line from its start.
+    width = 4 * SHINGLE
+    hashes = lambda data: F.when(F.octet_length(data) >= width, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.octet_length(data) - width + 1, F.lit(1)), F.lit(4)), lambda at: F.xxhash64(F.substring(data, at, F.lit(width)))
+    )).otherwise(F.array().cast("array<bigint>"))
+    return F.array_distinct(_once(F.encode(line, "UTF-32"), hashes))
 
 
-def _bands(signature: Column, whole: Column) -> Column:
-    """Keys of which two similar lines are likely to share one."""
-    last = F.size(signature) - _ROWS
-    runs = F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(F.slice(signature, i + 1, F.lit(_ROWS))))
-    return F.when(last >= 0, runs).otherwise(F.array(whole))
+def _bands(shingles: Column) -> Column:
+    """Keys of which two similar lines are likely to share one; with up to 12 shingles each they always do."""
+    runs = lambda signature, rows: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(signature) - rows, F.lit(0))), lambda i: F.xxhash64(F.slice(signature, i + 1, F.lit(rows)))
+    )
+    keys = lambda signature: (
+        F.when(F.size(signature) == 0, F.array().cast("array<bigint>"))
+        .when(F.size(signature) <= _FEW, F.array_union(runs(signature, _ROWS - 1), runs(signature, _ROWS))).otherwise(runs(signature, _ROWS))
+    )
+    return F.array_distinct(_once(F.slice(F.sort_array(shingles), 1, _SIGNATURE), keys))
 
 
 def _lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -50,14 +66,14 @@ def _lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.withColumn("line", F.lower(F.trim("line"))).filter("line != ''").withColumn("h", F.xxhash64("line"))
 
 
-def _alike(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+def _alike(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose lines reach the similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct()
-    texts = join_lookup(lines.select("h", "line"), wanted, "h", F.lit(16), "left_semi").groupBy("h").agg(F.min("line").alias("line"))
+    texts = join_lookup(distinct.select("h", "line"), wanted, "h", F.lit(16), "left_semi")
     side = lambda x: texts.select(F.col("h").alias(x), F.col("line").alias(f"line_{x}"))
     both = join_spread(pairs.join(side("a"), "a"), side("b"), ["b"], "a")
     # Within the functions below, sets and sizes are worked out once a pair; in plain columns the filter would repeat them.
-    sets = F.array(F.struct(*(F.array_distinct(_shingles(F.col(f"line_{x}"))).alias(x) for x in "ab")))
+    sets = F.array(F.struct(*(_shingles(F.col(f"line_{x}")).alias(x) for x in "ab")))
     sizes = F.transform(sets, lambda s: F.struct(
         F.size(F.array_intersect(s["a"], s["b"])).alias("shared"), (F.size(s["a"]) + F.size(s["b"])).alias("total")
     ))
@@ -78,15 +94,13 @@ def dedup_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = df.sparkSession
     folder = new_run_dir(spark, "line_dedup")
     lines = _lines(df, id_col, text_col)
-    signature = F.slice(F.sort_array(_shingles(F.col("line"), _BEGINNING)), 1, _SIGNATURE)
     (
-        lines.withColumn("signature", signature).select("h", "id", "ref", "place", _bands(F.col("signature"), F.col("h")).alias("bands")).groupBy("h")
-        .agg(F.min(F.struct("id", "ref", "place")).alias("first"), F.count(F.lit(1)).alias("n"), F.first("bands").alias("bands"))
-        .write.parquet(f"{folder}/distinct")
+        lines.groupBy("h").agg(F.min(F.struct("id", "ref", "place")).alias("first"), F.count(F.lit(1)).alias("n"), F.min("line").alias("line"))
+        .withColumn("bands", _bands(_shingles(F.col("line")))).write.parquet(f"{folder}/distinct")
     )
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    banded = distinct.select("h", F.explode(F.array_distinct("bands")).alias("band"))
+    banded = distinct.select("h", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).filter("low != high")
     buckets.write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
@@ -95,7 +109,7 @@ def dedup_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .select(F.greatest("h", "other").alias("a"), F.least("h", "other").alias("b")).distinct()
     )
     pairs.write.parquet(f"{folder}/pairs")
-    grouped = components(_alike(lines, spark.read.parquet(f"{folder}/pairs")), "a", "b")
+    grouped = components(_alike(distinct, spark.read.parquet(f"{folder}/pairs")), "a", "b")
 
     rooted = distinct.select("h", "first", "n").join(grouped, F.col("h") == F.col("node"), "left").filter("n > 1 OR root IS NOT NULL")
     rooted = rooted.select("h", "first", F.coalesce("root", "h").alias("root"))

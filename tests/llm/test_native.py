@@ -1,5 +1,6 @@
 """Operators made of DataFrame operations, against SQL and small tables with odd rows."""
 
+import random
 from collections import Counter
 
 from facetry.llm import jobs
@@ -72,3 +73,11 @@ def test_lines_alike_stay_once(spark):
     assert got == {
         None: ("first", 1, 0), 1: (long, 2, 1), 2: ("own line of the second text\n\nabc", 4, 1), 3: ("abd", 2, 1), 4: (None, 0, 0), 5: ("", 1, 0),
     }
+
+
+def test_short_lines_alike_meet(spark):
+    pick = random.Random(11)
+    # Consonants alone, 14 to 19 characters; in the copy the last one differs.
+    lines = ["".join(pick.choices("bcdfghjklmnpqrstvwxz", k=pick.randint(14, 19))) for _ in range(200)]
+    df = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(line[:-1] + "!" for line in lines))], "id long, text string")
+    assert {r.id: r.n_dropped for r in dedup_lines(df, "id", "text").collect()} == {1: 0, 2: 200}
