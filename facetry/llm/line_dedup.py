@@ -6,9 +6,10 @@ are alike is decided by the exact Jaccard similarity of all their shingles.
 Linked lines form components, found by a distributed union-find, and of each
 component only the first line in the corpus is kept.
 
-Within a bucket of equal hashes every line is compared with the bucket's lowest
-and highest line, not with all others: the lines of a large group of near copies
-all meet the same few, and each line is in several buckets.
+Within a bucket of equal hashes every line is first compared with the bucket's
+lowest and highest line. Lines that this already puts in one component need no
+further look, so a large group of near copies costs two comparisons a line. Only
+lines outside their bucket's largest component are then compared with the rest.
 """
 
 from __future__ import annotations
@@ -81,6 +82,22 @@ def _alike(distinct: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.filter(F.exists(sizes, enough)).select("a", "b")
 
 
+def _remaining(members: DataFrame, grouped: DataFrame, folder: str) -> DataFrame:
+    """The pairs (a, b) of lines that share a bucket but no component yet."""
+    members.join(grouped, F.col("h") == F.col("node"), "left").select("band", "h", F.coalesce("root", "h").alias("root")).write.parquet(f"{folder}/placed")
+    placed = members.sparkSession.read.parquet(f"{folder}/placed")
+    largest = (
+        placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band")
+        .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1").drop("groups")
+    )
+    outside = join_spread(placed, largest, ["band"], "h").filter("root != main")
+    rest = placed.select("band", F.col("h").alias("other"), F.col("root").alias("other_root"))
+    return (
+        join_spread(rest, outside, ["band"], "other").filter("root != other_root AND (other_root = main OR h < other)")
+        .select(F.greatest("h", "other").alias("a"), F.least("h", "other").alias("b")).distinct()
+    )
+
+
 def dedup_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per row of ``df``: ``id_col``, text without repeated lines, n_lines, n_dropped.
 
@@ -104,12 +121,19 @@ def dedup_lines(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     buckets = banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).filter("low != high")
     buckets.write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
+    join_lookup(banded, buckets, "band", F.lit(32)).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
     pairs = (
-        join_lookup(banded, buckets, "band", F.lit(32)).select("h", F.explode(F.array("low", "high")).alias("other")).filter("h != other")
+        members.select("h", F.explode(F.array("low", "high")).alias("other")).filter("h != other")
         .select(F.greatest("h", "other").alias("a"), F.least("h", "other").alias("b")).distinct()
     )
     pairs.write.parquet(f"{folder}/pairs")
-    grouped = components(_alike(distinct, spark.read.parquet(f"{folder}/pairs")), "a", "b")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    _alike(distinct, pairs).write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    _remaining(members, components(links, "a", "b"), folder).join(pairs, ["a", "b"], "left_anti").write.parquet(f"{folder}/more_pairs")
+    more_links = _alike(distinct, spark.read.parquet(f"{folder}/more_pairs"))
+    grouped = components(links.unionByName(more_links), "a", "b")
 
     rooted = distinct.select("h", "first", "n").join(grouped, F.col("h") == F.col("node"), "left").filter("n > 1 OR root IS NOT NULL")
     rooted = rooted.select("h", "first", F.coalesce("root", "h").alias("root"))

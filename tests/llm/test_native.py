@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
-from facetry.llm import jobs
+from pyspark.sql import functions as F
+
+from facetry.llm import jobs, line_dedup
 from facetry.llm.exact_dedup import exact_duplicates
 from facetry.llm.line_dedup import dedup_lines
 from facetry.llm.mixing import mix_plan, mix_sources
@@ -81,3 +83,11 @@ def test_short_lines_alike_meet(spark):
     lines = ["".join(pick.choices("bcdfghjklmnpqrstvwxz", k=pick.randint(14, 19))) for _ in range(200)]
     df = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(line[:-1] + "!" for line in lines))], "id long, text string")
     assert {r.id: r.n_dropped for r in dedup_lines(df, "id", "text").collect()} == {1: 0, 2: 200}
+
+
+def test_all_lines_of_a_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_bands", lambda shingles: F.array(F.lit(0).cast("long")))
+    pick = random.Random(12)
+    lines = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=30)) for _ in range(12)]
+    df = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(line + "!" for line in lines))], "id long, text string")
+    assert {r.id: r.n_dropped for r in dedup_lines(df, "id", "text").collect()} == {1: 0, 2: 12}
