@@ -37,8 +37,11 @@ CONTEXTS = ((1, 16), (2, 18), (3, 20), (4, 20), (0, 22))
 # Words that make up at least this part of all training words are sent to every task.
 FREQUENT_SHARE = 1e-6
 SMOOTHING = 0.1
-# Pairs of words that begin at least this part of all places are remembered with their successor.
+# Pairs of words that begin at least this part of all places are sent to every task with their
+# successor; the texts' other pairs are joined with the table of all successors.
 SUCCESSOR_SHARE = 2.5e-7
+# A successor is remembered if it followed its pair this often in all training texts.
+SUCCESSOR_COUNT = 2
 
 _LEVELS = 7
 _STEPS = 32
@@ -162,7 +165,7 @@ def _before(hashes: np.ndarray) -> np.ndarray:
 
 
 class Successors:
-    """Which word follows two others, learned from all training texts."""
+    """Which word follows two others, for the pairs that are frequent in all training texts."""
 
     def __init__(self, pairs: np.ndarray, words: np.ndarray, chances: np.ndarray):
         order = np.argsort(pairs)
@@ -170,8 +173,15 @@ class Successors:
         self.known = np.zeros(1 << 22, bool)
         self.known[pairs & (1 << 22) - 1] = True
 
-    def predict(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Per word and the end: whether it was foreseen, and the log10 probability of being so or not."""
+    def missing(self, text: str | None) -> np.ndarray:
+        """The text's distinct pairs that aren't among the frequent ones."""
+        return np.setdiff1d(_before(_with_end(text)), self.pairs)
+
+    def predict(self, text: str | None, more: pa.StructArray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Per word and the end: whether it was foreseen, and the log10 probability of being so or not.
+
+        ``more`` holds the successors of the text's other pairs.
+        """
         hashes = _with_end(text)
         before = _before(hashes)
         own = hashes.view(np.int64)
@@ -181,6 +191,12 @@ class Successors:
             place = np.minimum(np.searchsorted(self.pairs, before[at]), len(self.pairs) - 1)
             same = self.pairs[place] == before[at]
             guess[at[same]], chance[at[same]] = self.words[place[same]], self.chances[place[same]]
+        if more is not None and len(more):
+            pairs, words, chances = (more.field(name).to_numpy(zero_copy_only=False) for name in ("pair", "word", "chance"))
+            order = np.argsort(pairs)
+            place = order[np.minimum(np.searchsorted(pairs, before, sorter=order), len(pairs) - 1)]
+            same = pairs[place] == before
+            guess[same], chance[same] = words[place[same]], chances[place[same]]
         order = np.argsort(before, kind="stable")
         again = np.flatnonzero(before[order[1:]] == before[order[:-1]])
         if len(again):
@@ -195,10 +211,10 @@ class Successors:
         return foreseen, np.log10(np.where(foreseen, chance, 1 - chance))
 
 
-def _find_successors(docs: DataFrame, total: int) -> Successors:
-    """Gather the word pairs that recur, with their most frequent successor."""
+def _count_successors(texts: DataFrame) -> DataFrame:
+    """(pair, word, chance, places): each pair's most frequent successor, by sums over all texts."""
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, held = [], 0
 
         def counted() -> pa.RecordBatch:
@@ -206,10 +222,7 @@ def _find_successors(docs: DataFrame, total: int) -> Successors:
             order = np.lexsort((words, pairs))
             pairs, words = pairs[order], words[order]
             first = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (words[1:] != words[:-1])]))
-            n = np.diff(np.append(first, len(pairs)))
-            _, group, places = np.unique(pairs, return_inverse=True, return_counts=True)
-            kept = n > 1
-            return pa.RecordBatch.from_pydict({"pair": pairs[first[kept]], "word": words[first[kept]], "n": n[kept], "places": places[group[first[kept]]]})
+            return pa.RecordBatch.from_pydict({"pair": pairs[first], "word": words[first], "n": np.diff(np.append(first, len(pairs)))})
 
         for batch in batches:
             for text in batch.column(0):
@@ -222,14 +235,38 @@ def _find_successors(docs: DataFrame, total: int) -> Successors:
         if run:
             yield counted()
 
-    found = (
-        docs.filter("NOT held_out").select("text").mapInArrow(recurring, "pair long, word long, n long, places long")
-        .groupBy("pair", "word").agg(F.sum("n").alias("n"), F.sum("places").alias("places"))
-        .groupBy("pair").agg(F.max_by("word", F.struct("n", "word")).alias("word"), F.max("n").alias("n"), F.max("places").alias("places"))
-        .filter(F.col("places") >= max(2.0, total * SUCCESSOR_SHARE))
-        .select("pair", "word", (F.col("n") / (F.col("places") + 1.5)).alias("chance")).toPandas()
+    return (
+        texts.mapInArrow(count, "pair long, word long, n long").groupBy("pair", "word").agg(F.sum("n").alias("n"))
+        .groupBy("pair").agg(F.max_by("word", F.struct("n", "word")).alias("word"), F.max("n").alias("n"), F.sum("n").alias("places"))
+        .filter(F.col("n") >= SUCCESSOR_COUNT).select("pair", "word", (F.col("n") / (F.col("places") + 1.5)).alias("chance"), "places")
     )
-    return Successors(found["pair"].to_numpy(np.int64), found["word"].to_numpy(np.int64), found["chance"].to_numpy(float))
+
+
+def _with_successors(docs: DataFrame, total: int, folder: str) -> tuple[Successors, DataFrame]:
+    """The frequent pairs' successors, and ``docs`` with those of each text's other pairs as ``more``."""
+    spark = docs.sparkSession
+    _count_successors(docs.filter("NOT held_out").select("text")).write.parquet(f"{folder}/successors")
+    table = spark.read.parquet(f"{folder}/successors")
+    least = total * SUCCESSOR_SHARE
+    found = table.filter(F.col("places") >= least).toPandas()
+    frequent = Successors(found["pair"].to_numpy(np.int64), found["word"].to_numpy(np.int64), found["chance"].to_numpy(float))
+    if least <= SUCCESSOR_COUNT:
+        return frequent, docs.withColumn("more", F.lit(None).cast("array<struct<pair:long,word:long,chance:double>>"))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                pairs = [frequent.missing(text.as_py()) for text in part.column(1)]
+                refs = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(p) for p in pairs])
+                yield pa.RecordBatch.from_pydict({"ref": refs, "pair": np.concatenate(pairs)})
+
+    # Rows equal in id and text share their successors.
+    docs = docs.withColumn("ref", F.xxhash64("id", "text"))
+    asked = docs.select("ref", "text").mapInArrow(ask, "ref long, pair long")
+    rest = table.filter(F.col("places") < least).select("pair", "word", "chance")
+    asked.join(rest, "pair").groupBy("ref").agg(F.collect_set(F.struct("pair", "word", "chance")).alias("more")).write.parquet(f"{folder}/more")
+    return frequent, docs.join(spark.read.parquet(f"{folder}/more"), "ref", "left").drop("ref")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
@@ -345,18 +382,18 @@ def score_texts(df: DataFrame, id_col: str, text_col: str, held_out: Column) ->
     frequent = rated.filter(F.col("n") >= max(1.0, total * FREQUENT_SHARE)).toPandas()
     places = dict(zip(map(bytes, frequent["word"]), range(len(frequent))))
     values = frequent[["base", "model"]].to_numpy()
-    successors = _find_successors(docs, total)
+    successors, asked = _with_successors(docs, total, folder)
     fields = "n_tokens long, n_bytes long, n_known long, base double, model double, rare array<binary>, spelled array<boolean>"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in batch.column(2):
+            for text, more in zip(batch.column(2), batch.column(3)):
                 text = text.as_py()
                 run = split_words(text)
                 place = np.fromiter(map(places.get, run, repeat(-1)), np.int64, len(run))
                 known = place >= 0
-                foreseen, chances = successors.predict(text)
+                foreseen, chances = successors.predict(text, more.values)
                 rows.append((
                     len(run), sum(map(len, run)) + len(run), int(known.sum()), values[place[known], 0].sum(),
                     values[place[known & ~foreseen], 1].sum() + chances.sum(), list(compress(run, (~known).tolist())), ~foreseen[~known],
@@ -370,7 +407,7 @@ def score_texts(df: DataFrame, id_col: str, text_col: str, held_out: Column) ->
     for field in reversed(docs.select("id", "held_out").schema.fields):
         schema.fields.insert(0, field)
     schema = type(schema)(schema.fields)
-    docs.select("id", "held_out", "text").mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
+    asked.select("id", "held_out", "text", "more").mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     rest = (
         texts.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("found"))
