@@ -15,6 +15,8 @@ from facetry.llm.line_dedup import dedup_lines
 from facetry.llm.lm_score import score_texts
 from facetry.llm.mixing import mix_plan
 from facetry.llm.ngram_join import similar_documents
+from facetry.llm.quality_rules import judge_quality
+from facetry.llm.token_alignment import align_tokens, score_links
 from facetry.llm.token_files import read_token_files, write_token_files
 from facetry.llm.url_rules import judge_urls
 from facetry.llm.warc import read_archive, write_archive
@@ -122,3 +124,25 @@ def language_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without lines that occur, alike, earlier in the corpus."""
     return dedup_lines(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, with counts behind the rules."""
+    judged = judge_quality(read_table(spark, tables_dir, "documents"), "text")
+    n = lambda name: F.col(f"measures.{name}")
+    too_poor = (n("n_words") < 50) | (100 * n("n_repeat_words") > 50 * n("n_words"))
+    return judged.select(
+        "row.doc_id", *[n(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        too_poor.alias("base_failed"), (F.col("kept") & ~too_poor).alias("kept"), "broken",
+    )
+
+
+def token_alignment_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how common its linked pairs are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), "doc_id", "text", *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
