@@ -11,6 +11,12 @@ from facetry.sources.tables import save_table
 
 LINES = "feed_lines"
 
+# The columns of station reports, by field position.
+STATION_COLUMNS = [
+    ("station_code", "STRING"), ("net", "STRING"), ("report_day", "DATE"), ("uptime_pct", "DOUBLE"),
+    ("online", "BOOLEAN"), ("gain", "DOUBLE"), ("samples", "BIGINT"),
+]
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LINES)
@@ -33,3 +39,8 @@ def ingest_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     good, bad = dl.export_quarantine(_lines(spark, tables_dir))
     save_table(good, f"`{db}`.quake_feed")
     return save_table(bad, f"`{db}`.quake_feed_quarantine")
+
+
+def delimited_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed rows of all station reports, none of them ingested."""
+    return dl.delimited_rows(_lines(spark, tables_dir), starts_with="station_code", schema=STATION_COLUMNS)

@@ -18,7 +18,7 @@ def sampled_infer_file_schemas(lines: DataFrame, fraction: float, seed: int = SA
     sampling fraction. A column whose sampled values are all empty is STRING."""
     sampled = lines.filter((F.col("line_no") == 1) | (F.rand(seed) < F.lit(fraction)))
     heads = dl.source_headers(lines, dl.detected_sources(lines))
-    return dl.infer_types(sampled, heads).withColumnRenamed("source_id", "file_name")
+    return dl.infer_types(dl.data_fields(sampled, heads), heads).withColumnRenamed("source_id", "file_name")
 
 
 def sampled_schema_inference_job(spark: SparkSession, tables_dir: str) -> DataFrame:

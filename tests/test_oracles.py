@@ -49,6 +49,7 @@ CASES = [
     (streams.stream_facet_filter_job, facets.FACET_FILTER_SQL),
     (streams.stream_word_count_job, text.WORD_COUNT_SQL),
     (streams.stream_char_count_job, text.CHAR_COUNT_SQL),
+    (streams.stream_facet_filter_late_job, streams.STREAM_FACET_FILTER_LATE_SQL),
 ]
 
 
