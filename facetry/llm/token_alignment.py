@@ -16,9 +16,9 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from facetry.session import new_run_dir
 
 CHUNK = 1 << 16
-_KNOWN_UNITS = 300_000
+_KNOWN_UNITS = 600_000
 _LONGEST_KNOWN = 64
 _TEXTS = 200
 _FAN_IN = 8
@@ -83,24 +83,32 @@ class Aligner:
         visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         hidden = [byte for byte in range(256) if byte not in visible]
         spelled = {chr(byte): byte for byte in visible} | {chr(0x100 + k): byte for k, byte in enumerate(hidden)}
-        vocabulary = self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = {i: bytes(map(spelled.__getitem__, token)) for token, i in vocabulary.items() if not set(token) - spelled.keys()}
+        tokens = map(self.a.id_to_token, range(self.a.get_vocab_size()))
+        self.bytes_a = [bytes([spelled[c] for c in token or "" if c in spelled]) for token in tokens]
         piece = lambda i: bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
         self.bytes_b = [piece(i) for i in range(self.b.get_piece_size())]
         self.known: dict[str, Unit | None] = {}
 
     def _align(self, text: str, ids_a: list[int], ids_b: list[int]) -> Unit | None:
-        a, b, whole = [self.bytes_a.get(i, b"") for i in ids_a], [self.bytes_b[i] for i in ids_b], f" {text}".encode()
-        if b"".join(a) != whole or b"".join(b) != whole:
+        whole, bytes_a, bytes_b = f" {text}".encode(), self.bytes_a, self.bytes_b
+        if b"".join([bytes_a[i] for i in ids_a]) != whole or b"".join([bytes_b[i] for i in ids_b]) != whole:
             return None
-        ends_b = {end: k for k, end in enumerate(accumulate(map(len, b)), 1)}
-        groups, at_a, at_b = [], 0, 0
-        for k, end in enumerate(accumulate(map(len, a)), 1):
-            if end in ends_b:
-                to_b = ends_b[end]
-                groups.append(f"{','.join(map(str, ids_a[at_a:k]))}|{','.join(map(str, ids_b[at_b:to_b]))}")
-                at_a, at_b = k, to_b
-        return measure(";".join(groups))
+        groups, links, at_a, at_b, to_b, end_a, end_b = [], array("q"), 0, 0, 0, 0, 0
+        for to_a, token in enumerate(ids_a, 1):
+            end_a += len(bytes_a[token])
+            while end_b < end_a:
+                end_b += len(bytes_b[ids_b[to_b]])
+                to_b += 1
+            if end_a == end_b:
+                if to_a - at_a == to_b - at_b == 1:
+                    groups.append(f"{token}|{ids_b[at_b]}")
+                    links.append(token << 32 | ids_b[at_b])
+                else:
+                    left, right = ids_a[at_a:to_a], ids_b[at_b:to_b]
+                    groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+                    links.extend([x << 32 | y for x in left for y in right])
+                at_a, at_b = to_a, to_b
+        return Unit(";".join(groups), len(ids_a), len(ids_b), links.tobytes())
 
     def lookup(self, wanted: set[str]) -> dict[str, Unit | None]:
         """The aligned tokens of each unit, after a space; None where a tokenizer changes the text."""
@@ -111,9 +119,8 @@ class Aligner:
         pieces = self.b.encode(new, num_threads=1) if new else []
         # An empty unit is the space at a text's end; the model adds no space to an empty text.
         found = {unit: self._align(unit, a.ids, b if unit else [self.b.piece_to_id("▁")]) for unit, a, b in zip(new, encoded, pieces)}
-        if len(new) < len(wanted):
-            found.update((unit, self.known[unit]) for unit in wanted.intersection(self.known))
-        self.known.update((unit, made) for unit, made in found.items() if len(unit) <= _LONGEST_KNOWN)
+        self.known.update([(unit, made) for unit, made in found.items() if len(unit) <= _LONGEST_KNOWN])
+        found.update([(unit, self.known[unit]) for unit in wanted.difference(found)])
         return found
 
     def groups(self, parts: list[str]) -> str:
@@ -158,10 +165,11 @@ _NOTHING = Unit("", 0, 0, b"")
 
 def _summed(found: list[Unit]) -> dict[str, object]:
     """The result columns of a text made of these units."""
-    pairs, times = np.unique(np.frombuffer(b"".join([u.links for u in found]), np.int64), return_counts=True)
-    groups = ";".join([u.groups for u in found])
+    texts, n_a, n_b, links = zip(*found) if found else ((), (), (), ())
+    pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+    groups = ";".join(texts)
     return {
-        "n_a": sum([u.n_a for u in found]), "n_b": sum([u.n_b for u in found]), "n_groups": groups.count("|"), "n_links": int(times.sum()),
+        "n_a": sum(n_a), "n_b": sum(n_b), "n_groups": groups.count("|"), "n_links": int(times.sum()),
         "groups": groups, "pairs": pairs, "pair_links": times.astype(np.int32),
     }
 
