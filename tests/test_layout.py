@@ -1,6 +1,7 @@
 """Datasets cut into parts by several columns: even parts, short ranges, files left unread."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -18,9 +19,11 @@ def _shares(parts, low, high, values):
     return held / len(values), met / len(parts)
 
 
-def test_short_ranges_meet_few_parts(spark, sf001):
-    rows = catalog.dataset_layout_job(spark, sf001)
-    stored = catalog.read_table(spark, sf001, "quake_events")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_short_ranges_meet_few_parts(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    rows = catalog.dataset_layout_job(spark, folder)
+    stored = catalog.read_table(spark, folder, "quake_events")
     assert rows.columns == [*stored.columns, "part"]
     assert bag(rows.drop("part").collect()) == bag(stored.collect())
     got = rows.select("part", "time", "mag").collect()
