@@ -34,6 +34,7 @@ from facetry.operators.text import char_count, frequent_words, tokenize, word_co
 from facetry.plans.catalog import Catalog
 from facetry.plans.ingest import IngestBatch, ingest_file
 from facetry.plans.keyed_load import insert_if_absent
+from facetry.sources.delimited import read_delimited
 
 __all__ = [
     "Catalog",
@@ -54,6 +55,7 @@ __all__ = [
     "insert_if_absent",
     "key_exists",
     "parse_spec",
+    "read_delimited",
     "result_repartition",
     "spec_condition",
     "table_preview",

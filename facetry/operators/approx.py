@@ -45,11 +45,14 @@ def approx_cardinality(df: DataFrame, columns: Sequence[str], lg_config_k: int =
     pairs = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"h{i}").alias("h")) for i, c in enumerate(columns)]
     )
-    return (
+    found = (
         hashed.select(F.inline(pairs))
         .groupBy("column_name")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_config_k)).cast("double").alias("distinct_estimate"))
     )
+    # Without rows there are no groups, but each column still has its estimate.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").select("column_name", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"))
 
 
 def approx_quantiles(

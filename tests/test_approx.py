@@ -35,6 +35,8 @@ def test_cardinality_within_five_percent(spark):
     got = {r.column_name: r.distinct_estimate for r in ops.approx_cardinality(df, ["a", "b", "c"]).collect()}
     for col, exact in (("a", 997), ("b", 5003), ("c", 1)):
         assert abs(got[col] - exact) <= 0.05 * exact
+    empty = ops.approx_cardinality(df.limit(0), ["a", "c"]).collect()
+    assert sorted(map(tuple, empty)) == [("a", 0.0), ("c", 0.0)]
 
 
 def test_quantiles_rank_error(spark):
