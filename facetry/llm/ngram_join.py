@@ -2,11 +2,14 @@
 
 Two documents can only be similar if they share one of their first shingles in
 any fixed order of all shingles. Documents that share such a shingle and have
-sizes in neighbouring bands form a tile. Within a tile, bit counts of hashed
-bitmaps bound the overlap of two documents from above; the pairs that may reach
-the threshold are settled by intersecting the sorted arrays of their shingles.
-
-Each tile first compares its documents with one of them. Pairs that this already
+fitting sizes form a tile. The places of the first shingle that two documents share
+bound how much they can overlap, which rules out most pairs of a tile: those of
+unrelated documents with a passage in common, for example. Then bit counts of hashed
+bitmaps bound the overlap from above; the pairs that may still reach the
+threshold are settled by intersecting the sorted arrays of their shingles.
+
+Each tile first compares its documents with one of them, that with the fewest rare
+shingles: the original, where a tile holds copies with changes. Pairs that this already
 puts in one component need no further look, so a tile of near copies, however
 large, costs one comparison a document. Only documents outside their tile's
 largest component are then compared with the rest of the tile.
@@ -18,6 +21,7 @@ shingle among these has a probability below 1e-14.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -115,29 +119,35 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
 
 
 def _describe(df: DataFrame, common: np.ndarray) -> DataFrame:
-    """Per document: id, ref, its set's size and key, first shingles and bitmap."""
+    """Per document: id, ref, its set's size and key, first shingles, bitmap and number of rare shingles."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, first, bitmaps = [], [], [], []
+            sizes, keys, first, bitmaps, rare = [], [], [], [], []
             for text in batch.column(2):
                 found = shingles(text.as_py())
                 sizes.append(len(found))
                 keys.append(xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None)
                 first.append(_first_shingles(found, common) if len(found) else found)
                 bitmaps.append(_bitmap(found))
+                rare.append(int((~common[_common_slot(found)]).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(first, pa.list_(pa.int64())), pa.array(bitmaps, pa.list_(pa.int64()))],
-                ["id", "ref", "size", "key", "first", "bitmap"],
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(first, pa.list_(pa.int64())), pa.array(bitmaps, pa.list_(pa.int64())), pa.array(rare, pa.int64())],
+                ["id", "ref", "size", "key", "first", "bitmap", "rare"],
             )
 
     schema = df.select("id", "ref", F.lit(0).cast("long").alias("size"), F.lit(None).cast("long").alias("key"),
-                       F.array(F.lit(0).cast("long")).alias("first"), F.array(F.lit(0).cast("long")).alias("bitmap")).schema
+                       F.array(F.lit(0).cast("long")).alias("first"), F.array(F.lit(0).cast("long")).alias("bitmap"), F.lit(0).cast("long").alias("rare")).schema
     for field in schema.fields:
         field.nullable = True
     return df.select("id", "ref", "text").mapInArrow(describe, schema)
 
 
+def _band(size: Column) -> Column:
+    """The size band of a set: two bands for each step from a size to the largest similar one."""
+    return F.floor(F.log(size.cast("double")) * (2 / math.log(100 / PERCENT)) + 1e-9).cast("int")
+
+
 def _sizes_fit(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
@@ -197,19 +207,29 @@ def _linked_sets(docs: DataFrame, described: DataFrame, folder: str) -> DataFram
         F.min("ref").alias("ref"), F.first("size").alias("size"), F.first("bitmap").alias("bitmap")
     )
     sets = kept(sets, "sets")
-    firsts = described.filter("key IS NOT NULL").select("key", "size", F.explode("first").alias("shingle"))
+    firsts = described.filter("key IS NOT NULL").select("key", "size", "rare", F.posexplode("first").alias("at", "shingle"))
     shared = firsts.groupBy("shingle").agg(F.min("key").alias("one"), F.max("key").alias("other")).filter("one != other").select("shingle")
-    # A document is in the tiles of its own size band and of the one below.
-    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9).cast("int")
+    # If a pair's first common shingle is at this place, the other set can't be larger than ``most``.
+    most = F.floor((100 * F.col("size") - (100 + PERCENT) * F.col("at")) / PERCENT)
+    least = F.ceil(PERCENT * F.col("size") / 100)
+    # A tile is named for the band of a pair's smaller set.
+    bands = F.sequence(_band(least), F.least(_band(F.col("size")), _band(F.greatest("most", least))))
     members = kept(
-        join_spread(firsts, shared, ["shingle"], "key").distinct()
-        .select("shingle", F.explode(F.array(band, band - 1)).alias("band"), "key", "size"), "members"
+        join_spread(firsts, shared, ["shingle"], "key").distinct().withColumn("most", most)
+        .select("shingle", F.explode(bands).alias("band"), "key", "size", "most", "rare"), "members"
     )
     tile = ["shingle", "band"]
 
-    centre = members.groupBy(tile).agg(F.min(F.struct(F.xxhash64("key").alias("h"), "key", "size")).alias("centre"))
+    # The set with the fewest rare shingles is the likeliest to be what others are copies of.
+    own = _band(F.col("size")) == F.col("band")
+    tiles = kept(
+        members.groupBy(tile).agg(
+            F.min(F.when(own, F.struct("rare", F.xxhash64("key").alias("h"), "key", "size"))).alias("centre"),
+            F.min(F.when(own, F.col("size"))).alias("smallest"), F.count(F.lit(1)).alias("n"),
+        ).filter("n > 1 AND centre IS NOT NULL"), "tiles"
+    )
     first_pairs = kept(
-        join_spread(members, centre, tile, "key")
+        join_spread(members, tiles, tile, "key")
         .filter((F.col("key") != F.col("centre.key")) & _sizes_fit(F.col("size"), F.col("centre.size")))
         .select(F.col("key").alias("a"), F.col("centre.key").alias("b")).distinct(), "first_pairs"
     )
@@ -217,19 +237,20 @@ def _linked_sets(docs: DataFrame, described: DataFrame, folder: str) -> DataFram
     links = kept(_similar(likely, kept(_arrays(docs, sets, likely), "first_arrays")), "first_links")
 
     grouped = components(links, "a", "b")
+    able = join_spread(members, tiles.select(*tile, "smallest"), tile, "key").filter("most >= smallest")
     placed = kept(
-        members.join(grouped, members["key"] == grouped["node"], "left").select(*tile, "key", "size", F.coalesce("root", "key").alias("root")), "placed"
+        able.join(grouped, able["key"] == grouped["node"], "left").select(*tile, "key", "size", "most", own.alias("own"), F.coalesce("root", "key").alias("root")), "placed"
     )
     largest = (
         placed.groupBy(*tile, "root").agg(F.count(F.lit(1)).alias("n")).groupBy(tile)
         .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
     )
     outside = kept(join_spread(placed, largest, tile, "key").filter("root != main"), "outside")
-    rest = placed.select(*tile, F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
+    rest = placed.select(*tile, *(F.col(x).alias(f"{x}_b") for x in ("key", "size", "most", "own", "root")))
     more_pairs = (
         outside.join(rest, tile)
-        .filter((F.col("root") != F.col("root_b")) & _sizes_fit(F.col("size"), F.col("size_b")) & ((F.col("root_b") == F.col("main")) | (F.col("key") < F.col("b"))))
-        .select(F.col("key").alias("a"), "b").distinct()
+        .filter("root != root_b AND (own OR own_b) AND size <= most_b AND size_b <= most AND (root_b = main OR key < key_b)")
+        .select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
     )
     tried = first_pairs.unionByName(first_pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     more_likely = kept(_may_overlap(more_pairs.join(tried, ["a", "b"], "left_anti"), sets), "more_likely")
