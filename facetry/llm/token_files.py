@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
+from array import array
 from collections import ChainMap
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +36,7 @@ _NO_ID = np.iinfo(np.int64).min
 _CACHED_PIECES = 1_000_000
 _LONGEST_CACHED = 64
 _TEXTS = 250
+_MARKS = ".,;:!?"
 
 
 class Encoder:
@@ -41,48 +44,65 @@ class Encoder:
 
     The tokenizer never joins a character with a space after it into one token,
     so a text can be cut before each space that follows a visible character and
-    the pieces encoded once each. The result equals encoding the whole text.
-    Strings of special tokens inside a text are ordinary text.
+    the pieces encoded once each. A single line end between visible characters is
+    a token of its own. The result equals encoding the whole text, strings of
+    special tokens included.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        ids = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        self.line_end, self.marks = ids("\n"), {mark: ids(mark) for mark in ".,;:!?"}
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> dict[str, bytes]:
-        """Have all ``pieces`` in ``known``; those too long to keep are returned instead."""
-        new = [p for p in pieces if p not in known]
+        small = self.tokenizer.get_vocab_size() <= 1 << 16
+        self.dtype, self.code = np.dtype("<u2" if small else "<u4"), "H" if small else "I"
+        self.line_end, *marks = self._ids(["\n", *_MARKS])
+        self.marks = dict(zip(_MARKS, marks))
+        # By piece without the space before it; a line's first piece has its line end instead.
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = [array(self.code, e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if sys.byteorder == "big":
+            for ids in found:
+                ids.byteswap()
+        return [ids.tobytes() for ids in found]
+
+    def _learn(self, pieces: set[str]) -> Mapping[str, bytes]:
+        """The ids of all ``pieces``; those too long to keep are not remembered."""
+        known = self.known
+        new = pieces.difference(known)
         if len(known) + len(new) > _CACHED_PIECES:
             known.clear()
-            new = list(pieces)
+            new = pieces
         # A mark after a letter is a token of its own, so "word," needs only "word" and ",".
         marked = [p for p in new if p[-1:] in self.marks and p[-2:-1].isalpha()]
-        whole = list({*new}.difference(marked).union(p[:-1] for p in marked).difference(known))
-        encoded = self.tokenizer.encode_batch_fast([lead + p for p in whole], add_special_tokens=False)
-        found = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(whole, encoded)}
+        whole = list(new.difference(marked).union([p[:-1] for p in marked]).difference(known))
+        found = dict(zip(whole, self._ids([p[1:] if p[:1] == "\n" else " " + p for p in whole])))
+        found.update([(p, self.line_end + ids) for p, ids in found.items() if p[:1] == "\n"])
         found.update([(p, (found.get(p[:-1]) or known[p[:-1]]) + self.marks[p[-1]]) for p in marked])
-        known.update((p, i) for p, i in found.items() if len(p) <= _LONGEST_CACHED)
-        return {p: i for p, i in found.items() if len(p) > _LONGEST_CACHED}
+        long = {p: ids for p, ids in found.items() if len(p) > _LONGEST_CACHED}
+        known.update(found if not long else {p: ids for p, ids in found.items() if p not in long})
+        return ChainMap(long, known) if long else known
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as bytes of ``dtype``."""
-        # A single line end between visible characters is a token of its own.
-        lines = [[t] if re.search(r"\s\s", t) or t[-1:].isspace() or t[:1].isspace() else t.split("\n") for t in texts]
-        cut = [[re.split(r"(?<=\S) ", x) if len(own) == 1 and re.search(r"\s ", x) else x.split(" ") for x in own] for own in lines]
-        long_first = self._learn(self.first, {pieces[0] for own in cut for pieces in own}, "")
-        long_later = self._learn(self.later, set().union(*(pieces[1:] for own in cut for pieces in own)), " ")
-        first, later = ChainMap(long_first, self.first) if long_first else self.first, ChainMap(long_later, self.later) if long_later else self.later
+        plain = {at: f"\n{text}".replace("\n", " \n")[1:].split(" ") for at, text in enumerate(texts) if _single_spaced(text)}
+        known = self._learn(set().union(*plain.values()))
+        skip = len(self.line_end)
         return [
-            self.line_end.join(first[pieces[0]] + b"".join(map(later.__getitem__, pieces[1:])) for pieces in own) if text else b""
-            for text, own in zip(texts, cut)
+            b"".join(map(known.__getitem__, plain[at]))[skip:] if at in plain else self._encode_spaced(text) for at, text in enumerate(texts)
         ]
 
+    def _encode_spaced(self, text: str) -> bytes:
+        """The ids of a text with other white space, in parts so that a long text needs little memory."""
+        parts = re.split(r"(?<=\S)(?= )", text)
+        return b"".join(ids for at in range(0, len(parts), 10_000) for ids in self._ids(parts[at : at + 10_000]))
+
+
+def _single_spaced(text: str) -> bool:
+    """Whether the text's only white space is single spaces and line ends between visible characters."""
+    words, gaps = text.split(), text.count(" ") + text.count("\n")
+    return len(words) == gaps + 1 and sum(map(len, words)) == len(text) - gaps
+
 
 @lru_cache(1)
 def _encoder(path: str) -> Encoder:
