@@ -9,7 +9,6 @@ probabilities are fitted by expectation maximisation on labelled texts.
 from __future__ import annotations
 
 import re
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -139,10 +138,13 @@ class Model:
     """Piece probabilities of several languages; scores texts."""
 
     def __init__(self, vocabulary: Pieces, languages: list[str], chances: np.ndarray):
-        self.name = uuid.uuid4().hex
         self.vocabulary, self.languages, self.chances = vocabulary, languages, chances
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of the words seen so far."""
         self.places: dict[str, int] = {}
-        self.scores = np.zeros((0, len(languages)))
+        self.scores = np.zeros((0, len(self.languages)))
 
     def _learn(self, words: set[str]) -> None:
         """Have scores of all ``words`` at hand."""
@@ -173,17 +175,6 @@ class Model:
         return languages, scores
 
 
-_LOADED: dict[str, Model] = {}
-
-
-def _kept(model: Model) -> Model:
-    """The worker's own copy of a model with the words it has seen in earlier tasks."""
-    if model.name not in _LOADED:
-        _LOADED.clear()
-        _LOADED[model.name] = model
-    return _LOADED[model.name]
-
-
 def train(df: DataFrame, id_col: str, text_col: str, lang_col: str, vocabulary: str, texts: int = TRAINING_TEXTS) -> Model:
     """Fit a model on about ``texts`` labelled rows per language, picked by a hash of the id.
 
@@ -232,13 +223,16 @@ def predict(df: DataFrame, text_col: str, model: Model, lang: str = "lang_pred",
     """
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _kept(model)
-        for batch in batches:
-            found = [own.predict(batch.column(1).slice(i, 500).to_pylist()) for i in range(0, batch.num_rows, 500)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x for f in found for x in f[0]], pa.string()), pa.array([x for f in found for x in f[1]], pa.float64())],
-                ["row", lang, score],
-            )
+        try:
+            for batch in batches:
+                found = [model.predict(batch.column(1).slice(i, 500).to_pylist()) for i in range(0, batch.num_rows, 500)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([x for f in found for x in f[0]], pa.string()), pa.array([x for f in found for x in f[1]], pa.float64())],
+                    ["row", lang, score],
+                )
+        finally:
+            # The Python process lives on and serves other stages.
+            model.forget()
 
     packed = df.select(F.struct("*").alias("row"), F.col(f"`{text_col}`").cast("string").alias("text"))
     schema = packed.select("row", F.lit("").alias(lang), F.lit(0.0).alias(score)).schema
