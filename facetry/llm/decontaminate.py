@@ -33,7 +33,7 @@ SHORTEST = 32
 # is sent to the executors stays small however large a benchmark is.
 BLOCK_BYTES = 4 << 20
 
-_PIECE = 1 << 21
+_PIECE = 1 << 19
 _BITS = 20
 _DROPPED = bytes(c for c in range(128) if not chr(c).isalnum())
 _LOWER = bytes(range(256)).lower()

@@ -30,6 +30,8 @@ _LONGEST_WORD, _LONGEST_PIECE = 24, 10
 _ROUNDS = 4
 _UNKNOWN_CHARACTER = 1e-7
 _CACHED_WORDS = 600_000
+# Words scored at once; a word needs about 5 KB meanwhile.
+_BLOCK = 4000
 _BITS = 20
 _BASE, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
@@ -152,8 +154,8 @@ class Model:
         if len(self.places) + len(new) > _CACHED_WORDS:
             self.places, self.scores, new = {}, self.scores[:0], sorted(words, key=len)
         found = [self.scores]
-        for at in range(0, len(new), 20_000):
-            lengths, cuts = self.vocabulary.cuts(new[at : at + 20_000])
+        for at in range(0, len(new), _BLOCK):
+            lengths, cuts = self.vocabulary.cuts(new[at : at + _BLOCK])
             found.append(np.log(_forward(lengths, cuts, self.chances)[lengths, np.arange(len(lengths))]))
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         self.scores = np.concatenate(found)
