@@ -400,75 +400,66 @@ def _quoted(name: str) -> str:
 
 # ---------------------------------------------------------------- compiled form
 
-_EPOCH = dt.datetime(1970, 1, 1)
-_EPOCH_DAY = dt.date(1970, 1, 1)
+
+def _range(pred: Predicate, dtype: T.DataType) -> tuple | None:
+    """A range's inclusive bounds in the column's own type; None if no value lies between them."""
+    lo, hi = pred.values
+    if pred.family == "numeric":
+        return numeric_bounds(dtype, lo, hi)
+    if pred.family == "date":
+        day = lambda v: v.date() if isinstance(v, dt.datetime) else v
+        if isinstance(lo, dt.datetime) and lo.time() != dt.time(0):
+            # The range begins within this day, so the day itself is out.
+            return None if day(lo) >= day(hi) else (day(lo) + dt.timedelta(days=1), day(hi))
+        return day(lo), day(hi)
+    if pred.form == "days":
+        return dt.datetime(lo.year, lo.month, lo.day), dt.datetime(hi.year, hi.month, hi.day, 23, 59, 59, 999999)
+    return lo, hi
 
 
-def _micros(value: dt.datetime) -> int:
-    delta = value - _EPOCH
-    return (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+def _as_text(value: Any, dtype: T.DataType) -> str:
+    """A value as text that Spark casts to exactly this value, whatever the session's time zone."""
+    if isinstance(value, bool):
+        return str(value).lower()
+    if isinstance(value, dt.datetime):
+        return value.isoformat(" ") + ("" if isinstance(dtype, T.TimestampNTZType) else "Z")
+    if isinstance(value, bytes):
+        return value.hex()
+    return format(value, "f") if isinstance(value, Decimal) else str(value)
 
 
-def compile_predicates(preds: list[Predicate], schema: T.StructType) -> list[dict]:
-    """Predicates as plain JSON-ready dicts over *encoded* columns.
+def compile_predicates(preds: list[Predicate], schema: T.StructType) -> dict[str, dict]:
+    """What all predicates together ask of each column, ready for JSON.
 
-    Encoding (see ``encoded_column``): numbers as doubles, timestamps as UTC
-    epoch microseconds, dates as epoch days, binary as lower-case hex, strings
-    and booleans as themselves. Each dict is ``{"c": column, "lo": .., "hi":
-    ..}`` for an inclusive range or ``{"c": column, "in": [...], "null":
-    bool}`` for a value list. A range that can match nothing has lo > hi.
+    ``lo`` and ``hi`` bound the column, ``in`` lists its values and ``null`` says
+    whether null is one of them; ``never`` marks a range that holds no value.
+    Values are text, to be cast to the type of ``compared_column``.
     """
-    out = []
+    wanted: dict[str, dict] = {}
     for p in preds:
-        dtype = schema[p.column].dataType
+        dtype, asked = schema[p.column].dataType, wanted.setdefault(p.column, {})
         if p.form == "values":
-            vals = []
-            for v in p.values:
-                if v is None:
-                    continue
-                if p.family == "numeric":
-                    v = exact_numeric_value(dtype, v)
-                    if v is None:
-                        continue
-                    v = float(v)
-                elif p.family == "timestamp":
-                    v = _micros(v)
-                elif p.family == "date":
-                    v = (v - _EPOCH_DAY).days
-                elif p.family == "binary":
-                    v = v.hex()
-                vals.append(v)
-            out.append({"c": p.column, "in": vals, "null": any(v is None for v in p.values)})
-            continue
-        lo, hi = p.values
-        if p.family == "numeric":
-            b = numeric_bounds(dtype, lo, hi)
-            out.append({"c": p.column, "lo": 1.0, "hi": 0.0} if b is None else {"c": p.column, "lo": float(b[0]), "hi": float(b[1])})
-        elif p.family == "date":
-            dlo = lo.date() if isinstance(lo, dt.datetime) else lo
-            dhi = hi.date() if isinstance(hi, dt.datetime) else hi
-            if isinstance(lo, dt.datetime) and lo.time() != dt.time(0):
-                dlo = dlo + dt.timedelta(days=1)
-            out.append({"c": p.column, "lo": (dlo - _EPOCH_DAY).days, "hi": (dhi - _EPOCH_DAY).days})
-        elif p.form == "days":
-            start = dt.datetime(lo.year, lo.month, lo.day)
-            end = dt.datetime(hi.year, hi.month, hi.day) + dt.timedelta(days=1)
-            out.append({"c": p.column, "lo": _micros(start), "hi": _micros(end) - 1})
+            exact = (exact_numeric_value(dtype, v) if p.family == "numeric" else v for v in p.values if v is not None)
+            values = {v for v in exact if v is not None}
+            asked["in"] = values & asked.get("in", values)
+            asked["null"] = None in p.values and asked.get("null", True)
+        elif bounds := _range(p, dtype):
+            asked["lo"], asked["hi"] = max(bounds[0], asked.get("lo", bounds[0])), min(bounds[1], asked.get("hi", bounds[1]))
         else:
-            out.append({"c": p.column, "lo": _micros(lo), "hi": _micros(hi)})
-    return out
+            asked["never"] = True
+    for column, asked in wanted.items():
+        dtype = schema[column].dataType
+        asked.update({k: _as_text(asked[k], dtype) for k in ("lo", "hi") if k in asked})
+        if "in" in asked:
+            asked["in"] = sorted(_as_text(v, dtype) for v in asked["in"])
+    return wanted
 
 
-def encoded_column(name: str, dtype: T.DataType) -> Column:
-    """A column in the encoding ``compile_predicates`` compares against."""
+def compared_column(name: str, dtype: T.DataType) -> tuple[Column, str]:
+    """A column as compiled predicates compare it, and that form's type: mostly its own."""
     col = F.col(_quoted(name))
-    family = family_of(dtype)
-    if family == "numeric":
-        return col.cast("double").alias(name)
-    if family == "timestamp":
-        return F.unix_micros(col.cast("timestamp") if isinstance(dtype, T.TimestampNTZType) else col).alias(name)
-    if family == "date":
-        return F.unix_date(col).alias(name)
-    if family == "binary":
-        return F.lower(F.hex(col)).alias(name)
-    return col.alias(name)
+    if isinstance(dtype, T.FloatType):
+        return col.cast("double"), "double"
+    if isinstance(dtype, T.BinaryType):
+        return F.lower(F.hex(col)), "string"
+    return col, dtype.simpleString()
