@@ -42,6 +42,9 @@ SMOOTHING = 0.1
 SUCCESSOR_SHARE = 2.5e-7
 # A successor is remembered if it followed its pair this often in all training texts.
 SUCCESSOR_COUNT = 2
+# Bits of the filter that keeps a text's pairs without a successor from being shuffled. When
+# there are far more pairs than bits, more of them are shuffled, which changes no score.
+_FILTER_BITS = 26
 
 _LEVELS = 7
 _STEPS = 32
@@ -242,6 +245,22 @@ def _count_successors(texts: DataFrame) -> DataFrame:
     )
 
 
+def _pair_filter(pairs: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column ``pair`` with one hash: a bit for each value of its highest bits."""
+    slot = F.shiftrightunsigned("pair", 64 - _FILTER_BITS)
+    words = pairs.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST(shiftrightunsigned(pair, {64 - _FILTER_BITS}) & 63 AS INT)))").alias("bits"))
+    found = words.toPandas()
+    bits = np.zeros(1 << _FILTER_BITS - 6, np.int64)
+    bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return bits
+
+
+def _may_hold(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Which of the pairs may be in the filter."""
+    slot = pairs.view(np.uint64) >> np.uint64(64 - _FILTER_BITS)
+    return (bits[slot >> np.uint64(6)].view(np.uint64) >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _with_successors(docs: DataFrame, total: int, folder: str) -> tuple[Successors, DataFrame]:
     """The frequent pairs' successors, and ``docs`` with those of each text's other pairs as ``more``."""
     spark = docs.sparkSession
@@ -253,18 +272,21 @@ def _with_successors(docs: DataFrame, total: int, folder: str) -> tuple[Successo
     if least <= SUCCESSOR_COUNT:
         return frequent, docs.withColumn("more", F.lit(None).cast("array<struct<pair:long,word:long,chance:double>>"))
 
+    rest = table.filter(F.col("places") < least).select("pair", "word", "chance")
+    bits = _pair_filter(rest)
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 pairs = [frequent.missing(text.as_py()) for text in part.column(1)]
+                pairs = [p[_may_hold(bits, p)] for p in pairs]
                 refs = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(p) for p in pairs])
                 yield pa.RecordBatch.from_pydict({"ref": refs, "pair": np.concatenate(pairs)})
 
     # Rows equal in id and text share their successors.
     docs = docs.withColumn("ref", F.xxhash64("id", "text"))
     asked = docs.select("ref", "text").mapInArrow(ask, "ref long, pair long")
-    rest = table.filter(F.col("places") < least).select("pair", "word", "chance")
     asked.join(rest, "pair").groupBy("ref").agg(F.collect_set(F.struct("pair", "word", "chance")).alias("more")).write.parquet(f"{folder}/more")
     return frequent, docs.join(spark.read.parquet(f"{folder}/more"), "ref", "left").drop("ref")
 
