@@ -231,3 +231,19 @@ def test_partitioned_dataset_prunes_folders(spark):
         out.explain()
     assert "PartitionFilters: [isnotnull(net" in buffer.getvalue()
     assert sorted(r.k for r in out.collect()) == list(range(1, 30, 3))
+
+
+def test_ingest_work_on_one_dataset_does_not_read_the_others(spark):
+    n = 12
+    lines = spark.createDataFrame(
+        [(f"f{i}", k, line) for i in range(n) for k, line in enumerate(["a,b", *["1,x"] * i], 1)], "file_name string, line_no int, line string"
+    )
+    requests = spark.createDataFrame(
+        [(i, f"f{i}", f"d{i}", ",", 1, dt.datetime(2020, 1, 1, 0, i)) for i in range(n)],
+        "request_id bigint, csv_file string, tablename string, delimiter string, user_id int, requested_at timestamp_ntz",
+    )
+    batch = IngestBatch(spark, Catalog.fresh(spark, "one_by_one"), requests, lines, new_run_dir(spark, "one_by_one"))
+    batch.prepare()
+    assert all(f"source_id={i}/" in f for i in range(1, n) for f in batch.staged._own_fields(i).inputFiles())
+    batch.run()
+    assert {r.dataset: (r.status, r.n_rows, r.n_columns) for r in batch.report().collect()} == {f"d{i}": ("created", i, 2) for i in range(n)}
