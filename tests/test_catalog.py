@@ -11,6 +11,7 @@ from facetry.functions.types import describe_rows, family_of
 from facetry.plans.catalog import Catalog
 from facetry.plans.ingest import IngestBatch, plan_requests
 from facetry.session import new_run_dir
+from facetry.sources.files import list_files
 from facetry.sources.tables import TableExistsError
 
 
@@ -91,6 +92,24 @@ def test_resume_after_every_step(spark, batch):
     assert summary == {"quakes": ("/f/q.csv", 2, 4, 4, 1), "station_x": ("/f/s.csv", 1, 2, 2, 1)}
 
 
+def test_a_resumed_step_starts_few_jobs(spark, batch):
+    assert not batch.run(max_steps=1)
+    resumed = IngestBatch(spark, batch.catalog, batch.requests, batch.lines, batch.work)
+    spark.sparkContext.setJobGroup("one_step", "one dataset's table")
+    assert not resumed.run(max_steps=1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Reading the plan, reading the dataset's columns and writing its table.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one_step")) == 3
+
+
+def test_list_files_gives_names_as_they_are(spark, tmp_path):
+    names = ["a, b", "c,d", "e f", "g=1"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert list_files(spark, str(tmp_path)) == names
+    assert list_files(spark, str(tmp_path / "g=1")) == list_files(spark, str(tmp_path / "missing")) == []
+
+
 def test_drop_is_complete_and_idempotent(spark, batch):
     batch.run()
     cat = batch.catalog
